@@ -132,3 +132,101 @@ def aircraft_callsigns(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over the tables as views, used by the
+# tests as an independent statement of each job.
+
+_TEXT_FIELDS = ["source", "flight_id", "icao24", "origin_country", "status", "origin", "destination"]
+_INT_FIELDS = ["altitude_ft", "speed_kmh", "heading_deg"]
+_DOUBLE_FIELDS = ["latitude", "longitude"]
+
+
+def _sql_field(name: str) -> str:
+    path = f"'$.{name}'"
+    if name in _TEXT_FIELDS or name == "timestamp":
+        return (
+            f"CASE json_type(j, {path}) WHEN 'VARCHAR' THEN j->>{path} WHEN 'NULL' THEN NULL "
+            f"ELSE CAST(j->{path} AS VARCHAR) END"
+        )
+    if name in _INT_FIELDS:
+        return f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>{path} AS INTEGER) END"
+    return (
+        f"CASE WHEN json_type(j, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+        f"THEN CAST(j->>{path} AS DOUBLE) END"
+    )
+
+
+def _decoded_log_sql() -> str:
+    fields = ",\n    ".join(
+        f"{_sql_field(n)} AS {n}" for n in ["source", "flight_id", "icao24", "origin_country", "timestamp"]
+        + _DOUBLE_FIELDS + _INT_FIELDS + ["status", "origin", "destination"]
+    )
+    return f"""
+decoded_raw AS (
+  SELECT log_partition, log_offset, log_time, value,
+    CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(CAST(s AS JSON)) = 'OBJECT'
+         THEN CAST(s AS JSON) END AS j
+  FROM (SELECT DISTINCT log_partition, log_offset, log_time, value, try(decode(value)) AS s FROM position_log)
+), decoded_fields AS (
+  SELECT log_partition, log_offset, log_time, value, j IS NOT NULL AS is_object,
+    {fields}
+  FROM decoded_raw
+), decoded AS (
+  SELECT log_partition, log_offset, log_time, value, is_object,
+    source, flight_id, icao24, origin_country,
+    CASE WHEN regexp_full_match("timestamp", '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})?')
+         THEN TRY_CAST(CASE WHEN regexp_matches("timestamp", '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN "timestamp"
+                            ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) END AS event_time,
+    latitude, longitude, altitude_ft, speed_kmh, heading_deg, status, origin, destination
+  FROM decoded_fields
+)"""
+
+
+# CTE `decoded`: one row per distinct log record with the decoded message fields.
+DECODED_LOG_CTE = _decoded_log_sql()
+
+_HISTORY_SQL_COLUMNS = (
+    "source, flight_id, icao24, origin_country, event_time, latitude, longitude, "
+    "altitude_ft, speed_kmh, heading_deg, status, origin, destination"
+)
+
+DECODE_LOG_SQL = f"WITH {DECODED_LOG_CTE} SELECT log_partition, log_offset, log_time, {_HISTORY_SQL_COLUMNS} FROM decoded"
+
+FLIGHT_HISTORY_SQL = f"WITH {DECODED_LOG_CTE} SELECT {_HISTORY_SQL_COLUMNS} FROM decoded"
+
+POSITIONS_IN_BOX_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT log_partition, log_offset, source, flight_id, event_time, latitude, longitude FROM decoded
+WHERE latitude BETWEEN 6 AND 37 AND longitude BETWEEN 68 AND 98"""
+
+REPLAY_FROM_OFFSETS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT log_partition, log_offset, log_time, source, flight_id, event_time, latitude, longitude, status FROM decoded"""
+
+FLIGHT_ACTIVITY_SUMMARY_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT flight_id, count(*) AS messages, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       max(altitude_ft) AS max_altitude_ft, count(DISTINCT source) AS distinct_sources
+FROM decoded GROUP BY flight_id"""
+
+MESSAGE_QUALITY_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT source, count(*) AS messages,
+       count(*) FILTER (WHERE event_time IS NULL) AS no_event_time,
+       count(*) FILTER (WHERE flight_id IS NULL) AS no_flight_id,
+       count(*) FILTER (WHERE status IS NULL) AS no_status,
+       count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS no_position
+FROM decoded GROUP BY source"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT log_partition, log_offset, log_time, value,
+       CASE WHEN NOT is_object THEN 'undecodable' ELSE 'no_event_time' END AS reason
+FROM decoded WHERE NOT is_object OR event_time IS NULL"""
+
+REPEATED_POSITION_REPORTS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT flight_id, event_time, count(*) AS reports, count(DISTINCT value) AS distinct_values,
+       count(DISTINCT {{'a': latitude, 'b': longitude}}) AS distinct_positions
+FROM decoded WHERE flight_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY flight_id, event_time HAVING count(*) >= 2"""
+
+AIRCRAFT_CALLSIGNS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT icao24, flight_id, count(*) AS messages, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM decoded WHERE icao24 IS NOT NULL AND flight_id IS NOT NULL GROUP BY icao24, flight_id"""
