@@ -54,8 +54,10 @@ def decode_messages(df: DataFrame, value_col: str = "value", keep: list[str] | N
     """
     if keep is None:
         keep = [c for c in df.columns if c != value_col]
-    msg = message_struct(F.col(value_col))
-    return df.select(*keep, *decoded_columns(msg))
+    # Parse once into a struct column; the next projection reads its fields.
+    # Catalyst keeps the two projections apart because from_json is costly.
+    parsed = df.select(*keep, message_struct(F.col(value_col)).alias("_msg"))
+    return parsed.select(*keep, *decoded_columns(F.col("_msg")))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -230,3 +230,6 @@ GROUP BY flight_id, event_time HAVING count(*) >= 2"""
 AIRCRAFT_CALLSIGNS_SQL = f"""WITH {DECODED_LOG_CTE}
 SELECT icao24, flight_id, count(*) AS messages, min(event_time) AS first_seen, max(event_time) AS last_seen
 FROM decoded WHERE icao24 IS NOT NULL AND flight_id IS NOT NULL GROUP BY icao24, flight_id"""
+
+PARTITIONED_HISTORY_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT {_HISTORY_SQL_COLUMNS}, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM decoded"""

@@ -87,3 +87,43 @@ DEFAULT_BOX = (6.0, 68.0, 37.0, 98.0)
 
 # Mean Earth radius in kilometres used for every great-circle distance.
 EARTH_RADIUS_KM = 6371.0088
+
+
+def history_schema() -> T.StructType:
+    """Spark types of the 13 history columns."""
+    types = {f.name: f.dataType for f in MESSAGE_SCHEMA.fields}
+    types["event_time"] = T.TimestampType()
+    return T.StructType([T.StructField(c, types[c]) for c in HISTORY_COLUMNS])
+
+
+def latest_schema() -> T.StructType:
+    h = {f.name: f.dataType for f in history_schema().fields}
+    return T.StructType([T.StructField(c, h[c]) for c in LATEST_COLUMNS])
+
+
+LIVE_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("flight_count", T.LongType()),
+    ]
+)
+AIRLINE_PERF_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("airline", T.StringType()),
+        T.StructField("updates", T.LongType()),
+        T.StructField("avg_speed_kmh", T.DoubleType()),
+        T.StructField("max_altitude_ft", T.IntegerType()),
+    ]
+)
+AIRPORT_TRAFFIC_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("origin", T.StringType()),
+        T.StructField("departures", T.LongType()),
+    ]
+)

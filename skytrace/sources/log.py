@@ -37,7 +37,19 @@ def position_log_stream(
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(as_stream_path(path))
+
+
+def as_stream_path(path: str) -> str:
+    """A path the file stream source accepts.
+
+    The stream source watches folders or globs; a single landed file such as
+    `<dir>/position_log.parquet` is turned into a glob matching only itself.
+    """
+    path = path.rstrip("/")
+    if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def kafka_source(
