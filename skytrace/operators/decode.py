@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytrace.functions.time import parse_event_time
 from skytrace.schemas import HISTORY_COLUMNS, LOG_KEY, MESSAGE_SCHEMA
@@ -26,9 +27,15 @@ def is_json_object(value: Column) -> Column:
     return F.coalesce(F.json_object_keys(_text(value)).isNotNull(), F.lit(False))
 
 
-def message_struct(value: Column) -> Column:
-    """The 13 message fields parsed from a binary or string JSON value."""
-    return F.from_json(_text(value), MESSAGE_SCHEMA)
+def message_struct(value: Column, fields: list[str] | None = None) -> Column:
+    """Message fields parsed from a binary or string JSON value.
+
+    With `fields` (history column names), only those message keys are
+    converted, which saves a good part of the parsing work.
+    """
+    wanted = {"timestamp" if f == "event_time" else f for f in (fields or HISTORY_COLUMNS)}
+    schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in wanted])
+    return F.from_json(_text(value), schema)
 
 
 def _number(c: Column) -> Column:
@@ -36,44 +43,57 @@ def _number(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def decoded_columns(msg: Column) -> list[Column]:
+def decoded_columns(msg: Column, fields: list[str] | None = None) -> list[Column]:
     """History columns from a parsed message struct, in history order."""
-    cols = {
-        "event_time": parse_event_time(msg["timestamp"]),
-        "latitude": _number(msg["latitude"]),
-        "longitude": _number(msg["longitude"]),
+    special = {
+        "event_time": lambda: parse_event_time(msg["timestamp"]),
+        "latitude": lambda: _number(msg["latitude"]),
+        "longitude": lambda: _number(msg["longitude"]),
     }
-    return [cols.get(name, msg[name]).alias(name) for name in HISTORY_COLUMNS]
+    names = [c for c in HISTORY_COLUMNS if fields is None or c in fields]
+    return [(special[n]() if n in special else msg[n]).alias(n) for n in names]
 
 
-def decode_messages(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """Add the 13 history columns decoded from `value_col`.
+def decode_messages(
+    df: DataFrame, value_col: str = "value", keep: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
+    """Add decoded history columns (all 13, or `fields`) from `value_col`.
 
     `keep` lists the input columns to carry along (default: every column but
     the value). Rows are never dropped; undecodable values give NULL fields.
     """
     if keep is None:
         keep = [c for c in df.columns if c != value_col]
-    # Parse once into a struct column; the next projection reads its fields.
-    # Catalyst keeps the two projections apart because from_json is costly.
-    parsed = df.select(*keep, message_struct(F.col(value_col)).alias("_msg"))
-    return parsed.select(*keep, *decoded_columns(F.col("_msg")))
+    # Parse once into a struct column, then release the decoded fields through
+    # a one-element inline(). The generator is a barrier for predicate
+    # pushdown: without it a later filter such as `event_time IS NOT NULL`
+    # would be rewritten in terms of from_json and parse every message again
+    # for each reference.
+    parsed = df.select(*keep, message_struct(F.col(value_col), fields).alias("_msg"))
+    decoded = F.struct(*decoded_columns(F.col("_msg"), fields))
+    return parsed.select(*keep, F.inline(F.array(decoded)))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per log record identity: rows landed twice are the same record."""
-    return df.dropDuplicates(LOG_KEY)
+    """One row per log record identity: rows landed twice are the same record.
+
+    Copies of a record are identical rows, so a plain distinct over the
+    record's identity and the columns in use is the same as keeping one row
+    per (log_partition, log_offset). It runs as a hash aggregate; streams use
+    the stateful dropDuplicates on the identity instead.
+    """
+    return df.distinct()
 
 
-def decode_position_log(log: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_position_log(log: DataFrame, keep_value: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Every distinct landed record decoded, with its log identity and log_time.
 
-    Decoding runs before the de-duplication so that only the fields a query
-    uses travel through the de-duplication shuffle (Catalyst prunes the rest,
-    JSON fields included).
+    Only `fields` (default: all history columns) are parsed and carried, and
+    decoding runs before the de-duplication, so only the columns a job uses
+    travel through the de-duplication shuffle.
     """
     keep = ["log_partition", "log_offset", "log_time"] + (["value"] if keep_value else [])
-    return distinct_records(decode_messages(log, "value", keep=keep))
+    return distinct_records(decode_messages(log, "value", keep=keep, fields=fields))
 
 
 def history_records(log: DataFrame) -> DataFrame:

@@ -15,8 +15,11 @@ from skytrace.schemas import DEFAULT_BOX, HISTORY_COLUMNS
 from skytrace.sources.log import read_position_log
 
 
-def decoded_log(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> DataFrame:
-    return decode_position_log(read_position_log(spark, tables_dir), keep_value=keep_value)
+def decoded_log(
+    spark: SparkSession, tables_dir: str, keep_value: bool = False, fields: list[str] | None = None
+) -> DataFrame:
+    """Distinct decoded records of the log table, parsing only `fields` (default all)."""
+    return decode_position_log(read_position_log(spark, tables_dir), keep_value=keep_value, fields=fields)
 
 
 def decode_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +35,8 @@ def flight_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def positions_in_box(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX) -> DataFrame:
     """Decoded positions inside a latitude/longitude box, edges included."""
     lamin, lomin, lamax, lomax = box
-    kept = in_box(decoded_log(spark, tables_dir), lamin, lomin, lamax, lomax)
+    d = decoded_log(spark, tables_dir, fields=["source", "flight_id", "event_time", "latitude", "longitude"])
+    kept = in_box(d, lamin, lomin, lamax, lomax)
     return kept.select("log_partition", "log_offset", "source", "flight_id", "event_time", "latitude", "longitude")
 
 
@@ -49,7 +53,9 @@ def replay_from_offsets(spark: SparkSession, tables_dir: str, starts: dict | Non
         for part, first in starts.items():
             keep = keep | ((F.col("log_partition") == F.lit(int(part))) & (F.col("log_offset") >= F.lit(int(first))))
         log = log.filter(keep)
-    decoded = decode_position_log(log)
+    decoded = decode_position_log(
+        log, fields=["source", "flight_id", "event_time", "latitude", "longitude", "status"]
+    )
     return decoded.select(
         "log_partition", "log_offset", "log_time", "source", "flight_id", "event_time", "latitude", "longitude", "status"
     )
@@ -57,7 +63,7 @@ def replay_from_offsets(spark: SparkSession, tables_dir: str, starts: dict | Non
 
 def flight_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per flight id: reports, first and last time, highest altitude, feeds seen."""
-    d = decoded_log(spark, tables_dir)
+    d = decoded_log(spark, tables_dir, fields=["flight_id", "event_time", "altitude_ft", "source"])
     return d.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("event_time").alias("first_event_time"),
@@ -69,7 +75,9 @@ def flight_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed health per source: messages and how many lack a time, flight id, status or position."""
-    d = decoded_log(spark, tables_dir)
+    d = decoded_log(
+        spark, tables_dir, fields=["source", "event_time", "flight_id", "status", "latitude", "longitude"]
+    )
 
     def lacking(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
@@ -103,7 +111,7 @@ def split_quarantine(decoded_with_value: DataFrame) -> tuple[DataFrame, DataFram
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records that cannot feed the aggregates, with raw bytes and a reason."""
-    _, bad = split_quarantine(decoded_log(spark, tables_dir, keep_value=True))
+    _, bad = split_quarantine(decoded_log(spark, tables_dir, keep_value=True, fields=["event_time"]))
     return bad
 
 
@@ -113,7 +121,9 @@ def repeated_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame
     Payloads are compared by their SHA-256 digest, so only 32 bytes per record
     travel through the shuffle instead of the whole message.
     """
-    d = decoded_log(spark, tables_dir, keep_value=True).filter(
+    d = decoded_log(
+        spark, tables_dir, keep_value=True, fields=["flight_id", "event_time", "latitude", "longitude"]
+    ).filter(
         F.col("flight_id").isNotNull() & F.col("event_time").isNotNull()
     )
     grouped = d.groupBy("flight_id", "event_time").agg(
@@ -126,7 +136,9 @@ def repeated_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def aircraft_callsigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight ids each aircraft address reported under, with first and last sighting."""
-    d = decoded_log(spark, tables_dir).filter(F.col("icao24").isNotNull() & F.col("flight_id").isNotNull())
+    d = decoded_log(spark, tables_dir, fields=["icao24", "flight_id", "event_time"]).filter(
+        F.col("icao24").isNotNull() & F.col("flight_id").isNotNull()
+    )
     return d.groupBy("icao24", "flight_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("event_time").alias("first_seen"),

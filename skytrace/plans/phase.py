@@ -21,7 +21,8 @@ def learn_flight_phase(spark: SparkSession, tables_dir: str, model_path: str | N
     The held-out accuracy (a fifth of the simulator flight ids never seen in
     training) is logged and stored next to the model.
     """
-    features = phase_features(decoded_log(spark, tables_dir)).persist()
+    fields = ["flight_id", "event_time", "altitude_ft", "speed_kmh", "source", "status"]
+    features = phase_features(decoded_log(spark, tables_dir, fields=fields)).persist()
     model, accuracy = train_phase_model(features)
     path = model_path or f"{fresh_folder(spark, 'learn_flight_phase')}/model"
     model.write().overwrite().save(path)
