@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skytrace.operators.decode import decode_position_log, history_records, is_json_object
 from skytrace.operators.latest import in_box
 from skytrace.schemas import DEFAULT_BOX, HISTORY_COLUMNS
-from skytrace.sources.log import read_position_log
+from skytrace.sources.log import from_offsets, read_position_log
 
 
 def decoded_log(
@@ -47,12 +47,7 @@ def replay_from_offsets(spark: SparkSession, tables_dir: str, starts: dict | Non
     entry starts at its smallest offset. The offset predicate reaches the
     Parquet scan, so skipped offsets are not read.
     """
-    log = read_position_log(spark, tables_dir)
-    if starts:
-        keep = ~F.col("log_partition").isin(list(starts))
-        for part, first in starts.items():
-            keep = keep | ((F.col("log_partition") == F.lit(int(part))) & (F.col("log_offset") >= F.lit(int(first))))
-        log = log.filter(keep)
+    log = from_offsets(read_position_log(spark, tables_dir), starts)
     decoded = decode_position_log(
         log, fields=["source", "flight_id", "event_time", "latitude", "longitude", "status"]
     )

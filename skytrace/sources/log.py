@@ -85,3 +85,18 @@ def kafka_source(
         F.col("timestamp").alias("log_time"),
         F.col("value"),
     )
+
+
+def from_offsets(log: DataFrame, starts: dict | None) -> DataFrame:
+    """Records at or after a starting offset per log partition.
+
+    A partition without an entry starts at its smallest offset. On a table the
+    predicate reaches the Parquet scan; on a stream it filters each batch, so
+    every query built on the same source starts from the same offsets.
+    """
+    if not starts:
+        return log
+    keep = ~F.col("log_partition").isin([int(p) for p in starts])
+    for part, first in starts.items():
+        keep = keep | ((F.col("log_partition") == F.lit(int(part))) & (F.col("log_offset") >= F.lit(int(first))))
+    return log.filter(keep)
