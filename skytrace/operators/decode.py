@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrace.functions.time import parse_event_time
-from skytrace.schemas import HISTORY_COLUMNS, LOG_KEY, MESSAGE_SCHEMA
+from skytrace.schemas import HISTORY_COLUMNS, MESSAGE_SCHEMA
 
 
 def _text(value: Column) -> Column:
