@@ -54,3 +54,29 @@ def test_degenerate_routes(spark):
 def test_distance_is_symmetric(spark):
     plan = _plan(spark, [("a", "DEL", "BOM", 0.5), ("b", "BOM", "DEL", 0.5)])
     assert plan["a"].route_km == pytest.approx(plan["b"].route_km, abs=1e-9)
+
+
+def _haversine_km(lat1, lon1, lat2, lon2):
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    return 6371.0088 * 2 * math.asin(math.sqrt(min(1.0, h)))
+
+
+@pytest.mark.parametrize("radius", [50.0, 400.0])
+def test_airports_within_equals_brute_force(spark, radius):
+    import random
+
+    from skytrace.operators.routes import airports_within
+
+    rnd = random.Random(11)
+    # Made-up airports and positions, dense near the poles and the antimeridian.
+    airports = [(f"A{i:03d}", rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(300)]
+    airports += [(f"P{i}", 89.9 - i * 0.01, rnd.uniform(-180, 180)) for i in range(5)]
+    points = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(1500)]
+    points += [(10000 + i, a[1] + rnd.uniform(-0.4, 0.4), a[2] + rnd.uniform(-0.4, 0.4)) for i, a in enumerate(airports)]
+    points = [(i, max(-90.0, min(90.0, la)), lo) for i, la, lo in points]
+    adf = spark.createDataFrame(airports, "airport_code string, latitude double, longitude double")
+    pdf = spark.createDataFrame(points, "id long, latitude double, longitude double")
+    got = {(r.id, r.airport_code) for r in airports_within(pdf, adf, radius).collect()}
+    want = {(i, code) for i, la, lo in points for code, ala, alo in airports if _haversine_km(la, lo, ala, alo) <= radius}
+    assert got == want
