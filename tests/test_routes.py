@@ -80,3 +80,26 @@ def test_airports_within_equals_brute_force(spark, radius):
     got = {(r.id, r.airport_code) for r in airports_within(pdf, adf, radius).collect()}
     want = {(i, code) for i, la, lo in points for code, ala, alo in airports if _haversine_km(la, lo, ala, alo) <= radius}
     assert got == want
+
+
+@pytest.mark.parametrize("search_km", [30.0, 1000.0])
+def test_nearest_airport_equals_brute_force(spark, search_km):
+    import random
+
+    from skytrace.operators.routes import nearest_airport
+
+    rnd = random.Random(5)
+    # Made-up airports (two share a position to exercise the tie rule) and positions.
+    airports = [(f"B{i:03d}", rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(200)]
+    airports.append(("A999", airports[0][1], airports[0][2]))
+    points = [(f"F{i}", rnd.uniform(-70, 70), rnd.uniform(-180, 180)) for i in range(800)]
+    points.append((None, airports[0][1], airports[0][2]))
+    adf = spark.createDataFrame(airports, "airport_code string, latitude double, longitude double")
+    pdf = spark.createDataFrame(points, "flight_id string, latitude double, longitude double")
+    got = {r.flight_id: (r.nearest_airport, round(r.distance_km, 9))
+           for r in nearest_airport(pdf, adf, key=["flight_id"], search_km=search_km).collect()}
+    want = {}
+    for fid, la, lo in points:
+        km, code = min((_haversine_km(la, lo, ala, alo), code) for code, ala, alo in airports)
+        want[fid] = (code, round(km, 9))
+    assert got == want
