@@ -6,7 +6,7 @@ log_offset) of the whole log table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytrace.operators.decode import decode_position_log, history_records, is_json_object
@@ -141,6 +141,30 @@ def aircraft_callsigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed (source), runs of whole minutes with no message inside the feed's active span.
+
+    A minute is active when a record of the feed has an event_time in it.
+    Each output row is one gap: gap_start is the first silent minute,
+    gap_end the next active minute, missing_minutes their count. The
+    ordering window runs over one row per feed and active minute, never over
+    raw messages.
+    """
+    d = decoded_log(spark, tables_dir, fields=["source", "event_time"]).filter(
+        F.col("source").isNotNull() & F.col("event_time").isNotNull()
+    )
+    minute = F.floor(F.unix_micros("event_time") / F.lit(60_000_000))
+    active = d.select("source", minute.alias("m")).distinct()
+    w = Window.partitionBy("source").orderBy("m")
+    steps = active.withColumn("prev", F.lag("m").over(w)).filter(F.col("m") - F.col("prev") > 1)
+    return steps.select(
+        "source",
+        F.timestamp_micros((F.col("prev") + 1) * F.lit(60_000_000)).alias("gap_start"),
+        F.timestamp_micros(F.col("m") * F.lit(60_000_000)).alias("gap_end"),
+        (F.col("m") - F.col("prev") - 1).alias("missing_minutes"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over the tables as views, used by the
 # tests as an independent statement of each job.
@@ -240,3 +264,12 @@ FROM decoded WHERE icao24 IS NOT NULL AND flight_id IS NOT NULL GROUP BY icao24,
 
 PARTITIONED_HISTORY_SQL = f"""WITH {DECODED_LOG_CTE}
 SELECT {_HISTORY_SQL_COLUMNS}, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM decoded"""
+
+FEED_GAPS_SQL = f"""WITH {DECODED_LOG_CTE}, active AS (
+  SELECT DISTINCT source, epoch_us(event_time) // 60000000 AS m FROM decoded
+  WHERE source IS NOT NULL AND event_time IS NOT NULL
+), steps AS (
+  SELECT source, m, lag(m) OVER (PARTITION BY source ORDER BY m) AS prev FROM active)
+SELECT source, make_timestamptz((prev + 1) * 60000000) AS gap_start, make_timestamptz(m * 60000000) AS gap_end,
+  m - prev - 1 AS missing_minutes
+FROM steps WHERE m - prev > 1"""
