@@ -16,3 +16,17 @@ def test_job_command_writes_the_result(spark, sf01, scratch_dir):
 
 def test_every_job_is_callable():
     assert all(callable(f) for f in JOBS.values())
+
+
+def test_pipeline_command_over_landed_files(spark, scratch_dir):
+    from cases import MESSAGES, log_frame
+    from skytrace.schemas import LIVE_COUNTS_SCHEMA
+    from skytrace.sinks.csv import read_replaced
+
+    landing = os.path.join(scratch_dir, "landing", "part-a")
+    log_frame(spark, MESSAGES).coalesce(1).write.parquet(landing)
+    out = os.path.join(scratch_dir, "out")
+    main(["pipeline", "--landed-log", os.path.join(scratch_dir, "landing", "*"), "--output-dir", out,
+          "--checkpoint-dir", os.path.join(scratch_dir, "chk"), "--sink", "CSV", "--trigger", "availableNow"])
+    counts = read_replaced(spark, os.path.join(out, "live_counts"), LIVE_COUNTS_SCHEMA)
+    assert counts.count() == 4
