@@ -68,11 +68,11 @@ def active_flights(
 def deduplicate_history(history: DataFrame) -> DataFrame:
     """Drop rows that replayed batches stored again: one row per group of equal
     data columns (NULLs equal), the one with the smallest id, unchanged."""
-    first = F.min(F.struct(F.col("id"), F.col("ingested_at"))).alias("_first")
-    grouped = history.groupBy(*HISTORY_COLUMNS).agg(first)
-    return grouped.select(
-        F.col("_first.id").alias("id"), *HISTORY_COLUMNS, F.col("_first.ingested_at").alias("ingested_at")
+    # min and min_by keep fixed-width buffers, so this runs as a hash aggregate.
+    grouped = history.groupBy(*HISTORY_COLUMNS).agg(
+        F.min("id").alias("id"), F.min_by("ingested_at", "id").alias("ingested_at")
     )
+    return grouped.select("id", *HISTORY_COLUMNS, "ingested_at")
 
 
 def deduplicate_stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
