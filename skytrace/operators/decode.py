@@ -88,11 +88,13 @@ def distinct_records(df: DataFrame) -> DataFrame:
 def decode_position_log(log: DataFrame, keep_value: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Every distinct landed record decoded, with its log identity and log_time.
 
-    Only `fields` (default: all history columns) are parsed and carried, and
-    decoding runs before the de-duplication, so only the columns a job uses
-    travel through the de-duplication shuffle.
+    Only `fields` (default: all history columns and log_time) are parsed and
+    carried, and decoding runs before the de-duplication, so only the columns
+    a job uses travel through the de-duplication shuffle. Name "log_time" in
+    `fields` to keep the record's arrival time.
     """
-    keep = ["log_partition", "log_offset", "log_time"] + (["value"] if keep_value else [])
+    with_time = fields is None or "log_time" in fields
+    keep = ["log_partition", "log_offset"] + (["log_time"] if with_time else []) + (["value"] if keep_value else [])
     return distinct_records(decode_messages(log, "value", keep=keep, fields=fields))
 
 

@@ -49,7 +49,7 @@ def replay_from_offsets(spark: SparkSession, tables_dir: str, starts: dict | Non
     """
     log = from_offsets(read_position_log(spark, tables_dir), starts)
     decoded = decode_position_log(
-        log, fields=["source", "flight_id", "event_time", "latitude", "longitude", "status"]
+        log, fields=["log_time", "source", "flight_id", "event_time", "latitude", "longitude", "status"]
     )
     return decoded.select(
         "log_partition", "log_offset", "log_time", "source", "flight_id", "event_time", "latitude", "longitude", "status"
@@ -106,7 +106,7 @@ def split_quarantine(decoded_with_value: DataFrame) -> tuple[DataFrame, DataFram
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records that cannot feed the aggregates, with raw bytes and a reason."""
-    _, bad = split_quarantine(decoded_log(spark, tables_dir, keep_value=True, fields=["event_time"]))
+    _, bad = split_quarantine(decoded_log(spark, tables_dir, keep_value=True, fields=["log_time", "event_time"]))
     return bad
 
 
