@@ -50,3 +50,27 @@ def test_phase_model_held_out_accuracy(spark, sf01):
     features = phase_features(messages.decoded_log(spark, sf01))
     _, accuracy = train_phase_model(features)
     assert accuracy >= 0.9
+
+
+def test_saved_model_labels_a_stream(spark, sf001, scratch_dir):
+    import os
+
+    from pyspark.sql import types as T
+
+    from skytrace.plans.phase import learn_flight_phase
+    from skytrace.sinks.csv import read_appended
+    from skytrace.sinks.fanout import Sinks
+    from skytrace.sources.log import position_log_stream
+    from skytrace.streaming.jobs import await_all, decoded_stream, start_phase_labelling
+
+    model_path = os.path.join(scratch_dir, "model")
+    batch_labels = learn_flight_phase(spark, sf001, model_path=model_path)
+    assert batch_labels.count() > 0
+    out = os.path.join(scratch_dir, "out")
+    records = decoded_stream(position_log_stream(spark, os.path.join(sf001, "position_log.parquet")))
+    await_all([start_phase_labelling(records, model_path, Sinks("csv", out), os.path.join(scratch_dir, "chk"))])
+    schema = T.StructType([T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType()),
+                           T.StructField("flight_id", T.StringType()), T.StructField("predicted_status", T.StringType())])
+    labels = read_appended(spark, os.path.join(out, "live_phases"), schema)
+    assert labels.count() == batch_labels.count()
+    assert {r.predicted_status for r in labels.collect()} <= {"climbing", "en_route", "descending"}
