@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     pipe.add_argument("--checkpoint-dir", required=True)
     pipe.add_argument("--sink", default="csv", help="csv, jdbc or both (any case)")
     pipe.add_argument("--trigger", default="10 seconds")
+    pipe.add_argument("--output-mode", default="complete", choices=["complete", "update"],
+                      help="rewrite every window each trigger, or only the windows that changed")
     pipe.add_argument("--jdbc-url")
     pipe.add_argument("--jdbc-properties", default="{}", help="JSON object of JDBC connection properties")
     pipe.add_argument("--jdbc-connect", help="module:function returning a DB-API connection")
@@ -87,7 +89,12 @@ def main(argv: list[str] | None = None) -> None:
         if offsets not in ("earliest", "latest"):
             offsets = {int(k): int(v) for k, v in json.loads(offsets).items()}
         log, dedupe, starts = kafka_source(spark, args.brokers, args.topic, offsets), False, None
-    await_all(run_pipeline(log, sinks, args.checkpoint_dir, trigger=args.trigger, deduplicate=dedupe, starts=starts))
+    await_all(
+        run_pipeline(
+            log, sinks, args.checkpoint_dir, trigger=args.trigger, deduplicate=dedupe, starts=starts,
+            output_mode=args.output_mode,
+        )
+    )
 
 
 if __name__ == "__main__":
