@@ -34,23 +34,30 @@ def build_session(master: str | None = None, app_name: str = "skytrace", shuffle
     return builder.getOrCreate()
 
 
+# Private folders of local sessions that have no spark.checkpoint.dir, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads `spark.checkpoint.dir`. When it is unset, only a local-mode session
-    may fall back to a fresh temporary folder; a cluster session must name a
-    shared folder.
+    Reads `spark.checkpoint.dir` (set when the session is created; Spark does
+    not allow changing it later). When it is unset, only a local-mode session
+    may fall back to a temporary folder of its own, one per application; a
+    cluster session must name a shared folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="skytrace-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="skytrace-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "rdd"))
+    return _LOCAL_ROOTS[app]
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
