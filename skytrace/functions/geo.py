@@ -41,14 +41,16 @@ def great_circle_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM)
     return F.lit(float(radius_km)) * central_angle(lat1, lon1, lat2, lon2)
 
 
-def route_point(lat1, lon1, lat2, lon2, fraction) -> Column:
+def route_point(lat1, lon1, lat2, lon2, fraction, angle=None) -> Column:
     """struct<latitude, longitude> at `fraction` of the great circle from point 1 to 2.
 
     NULL when any input is NULL or the endpoints are antipodal; point 1 itself
-    when the endpoints coincide. Fractions outside [0, 1] extrapolate.
+    when the endpoints coincide. Fractions outside [0, 1] extrapolate. Pass
+    the endpoints' central angle as `angle` when it is already a column, so
+    it is not computed again.
     """
     la1, lo1, la2, lo2, f = (_col(c) for c in (lat1, lon1, lat2, lon2, fraction))
-    d = central_angle(la1, lo1, la2, lo2)
+    d = central_angle(la1, lo1, la2, lo2) if angle is None else _col(angle)
     p1, l1, p2, l2 = F.radians(la1), F.radians(lo1), F.radians(la2), F.radians(lo2)
     sin_d = F.sin(d)
     a = F.sin((F.lit(1.0) - f) * d) / sin_d
