@@ -49,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     pipe.add_argument("--trigger", default="10 seconds")
     pipe.add_argument("--output-mode", default="complete", choices=["complete", "update"],
                       help="rewrite every window each trigger, or only the windows that changed")
+    pipe.add_argument("--dedup-horizon", help="bound the de-duplication state of a landed log, e.g. '6 hours'")
+    pipe.add_argument("--with-latest", action="store_true", help="also keep each flight's latest position")
     pipe.add_argument("--jdbc-url")
     pipe.add_argument("--jdbc-properties", default="{}", help="JSON object of JDBC connection properties")
     pipe.add_argument("--jdbc-connect", help="module:function returning a DB-API connection")
@@ -70,7 +72,7 @@ def main(argv: list[str] | None = None) -> None:
 
     from skytrace.sinks.fanout import Sinks
     from skytrace.sources.log import kafka_source, position_log_stream
-    from skytrace.streaming.jobs import await_all, run_pipeline
+    from skytrace.streaming.jobs import await_all, decoded_stream, run_pipeline, start_latest_positions
 
     sinks = Sinks(
         args.sink,
@@ -89,12 +91,16 @@ def main(argv: list[str] | None = None) -> None:
         if offsets not in ("earliest", "latest"):
             offsets = {int(k): int(v) for k, v in json.loads(offsets).items()}
         log, dedupe, starts = kafka_source(spark, args.brokers, args.topic, offsets), False, None
-    await_all(
-        run_pipeline(
-            log, sinks, args.checkpoint_dir, trigger=args.trigger, deduplicate=dedupe, starts=starts,
-            output_mode=args.output_mode,
-        )
+    queries = run_pipeline(
+        log, sinks, args.checkpoint_dir, trigger=args.trigger, deduplicate=dedupe,
+        dedup_horizon=args.dedup_horizon, starts=starts, output_mode=args.output_mode,
     )
+    if args.with_latest:
+        records = decoded_stream(log, dedupe, args.dedup_horizon, starts)
+        queries.append(
+            start_latest_positions(records, sinks, f"{args.checkpoint_dir.rstrip('/')}/latest_positions", args.trigger)
+        )
+    await_all(queries)
 
 
 if __name__ == "__main__":

@@ -27,6 +27,12 @@ def test_pipeline_command_over_landed_files(spark, scratch_dir):
     log_frame(spark, MESSAGES).coalesce(1).write.parquet(landing)
     out = os.path.join(scratch_dir, "out")
     main(["pipeline", "--landed-log", os.path.join(scratch_dir, "landing", "*"), "--output-dir", out,
-          "--checkpoint-dir", os.path.join(scratch_dir, "chk"), "--sink", "CSV", "--trigger", "availableNow"])
+          "--checkpoint-dir", os.path.join(scratch_dir, "chk"), "--sink", "CSV", "--trigger", "availableNow",
+          "--dedup-horizon", "1 day", "--with-latest"])
     counts = read_replaced(spark, os.path.join(out, "live_counts"), LIVE_COUNTS_SCHEMA)
     assert counts.count() == 4
+    from skytrace.schemas import latest_schema
+    from skytrace.sinks.csv import read_upserted
+
+    latest = read_upserted(spark, os.path.join(out, "latest_positions"), latest_schema(), ["flight_id"])
+    assert latest.count() == 5
