@@ -68,3 +68,25 @@ def route_point(lat1, lon1, lat2, lon2, fraction, angle=None) -> Column:
             F.struct(lat.alias("latitude"), lon.alias("longitude"))
         ),
     )
+
+
+def initial_bearing(lat1, lon1, lat2, lon2) -> Column:
+    """Initial great-circle bearing in radians from point 1 towards point 2."""
+    p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
+    dlam = F.radians(_col(lon2)) - F.radians(_col(lon1))
+    return F.atan2(F.sin(dlam) * F.cos(p2), F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(dlam))
+
+
+def cross_track_km(lat1, lon1, lat2, lon2, lat3, lon3, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Distance in km of point 3 from the great circle through points 1 and 2 (always >= 0).
+
+    NULL when points 1 and 2 coincide, since they define no great circle.
+    """
+    angle13 = central_angle(lat1, lon1, lat3, lon3)
+    turn = initial_bearing(lat1, lon1, lat3, lon3) - initial_bearing(lat1, lon1, lat2, lon2)
+    inner = F.sin(angle13) * F.sin(turn)
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), inner))
+    return F.when(
+        central_angle(lat1, lon1, lat2, lon2) >= F.lit(POINT_EPSILON),
+        F.lit(float(radius_km)) * F.abs(F.asin(clamped)),
+    )

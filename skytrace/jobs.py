@@ -41,6 +41,7 @@ JOBS = {
     "route_plan": routes.route_plan,
     "route_endpoints": routes.route_endpoints_of_log,
     "route_volume_with_distance": routes.route_volume_with_distance,
+    "route_deviation": routes.route_deviation,
     "position_progress": routes.position_progress,
     "unknown_airport_codes": routes.unknown_airport_codes,
     "latest_reported_positions": routes.latest_reported,
