@@ -21,7 +21,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     single task. Large inputs already have at least that many splits and
     are returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # Spark Connect sessions expose neither; leave the scan as it is
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
