@@ -82,14 +82,16 @@ def test_airports_within_equals_brute_force(spark, radius):
     assert got == want
 
 
-@pytest.mark.parametrize("search_km,scan_all_max", [(30.0, 10), (1000.0, 10), (1000.0, 1000)])
-def test_nearest_airport_equals_brute_force(spark, search_km, scan_all_max, monkeypatch):
+@pytest.mark.parametrize("search_km,scan_all_max,array_max", [(30.0, 10, 5000), (30.0, 10, 10), (1000.0, 10, 5000),
+                                                                (1000.0, 1000, 5000)])
+def test_nearest_airport_equals_brute_force(spark, search_km, scan_all_max, array_max, monkeypatch):
     import random
 
     from skytrace.operators import routes as route_ops
     from skytrace.operators.routes import nearest_airport
 
     monkeypatch.setattr(route_ops, "SCAN_ALL_MAX_AIRPORTS", scan_all_max)
+    monkeypatch.setattr(route_ops, "MAX_ARRAY_ROWS", array_max)
 
     rnd = random.Random(5)
     # Made-up airports (two share a position to exercise the tie rule) and positions.
