@@ -62,16 +62,21 @@ def _haversine_km(lat1, lon1, lat2, lon2):
     return 6371.0088 * 2 * math.asin(math.sqrt(min(1.0, h)))
 
 
-@pytest.mark.parametrize("radius", [50.0, 400.0])
-def test_airports_within_equals_brute_force(spark, radius):
+@pytest.mark.parametrize("radius,broadcast_max", [(50.0, 200_000), (400.0, 200_000), (50.0, 10), (400.0, 10),
+                                                  (3000.0, 10)])
+def test_airports_within_equals_brute_force(spark, radius, broadcast_max, monkeypatch):
     import random
 
+    from skytrace.operators import routes as route_ops
     from skytrace.operators.routes import airports_within
 
+    monkeypatch.setattr(route_ops, "MAX_BROADCAST_ROWS", broadcast_max)
+
     rnd = random.Random(11)
     # Made-up airports and positions, dense near the poles and the antimeridian.
     airports = [(f"A{i:03d}", rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(300)]
     airports += [(f"P{i}", 89.9 - i * 0.01, rnd.uniform(-180, 180)) for i in range(5)]
+    airports += [("N90", 90.0, 0.0), ("W180", 10.0, -180.0), ("E180", -10.0, 179.99)]
     points = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(1500)]
     points += [(10000 + i, a[1] + rnd.uniform(-0.4, 0.4), a[2] + rnd.uniform(-0.4, 0.4)) for i, a in enumerate(airports)]
     points = [(i, max(-90.0, min(90.0, la)), lo) for i, la, lo in points]
