@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import bpe, exact_dedup, packing, quality_model, quality_rules, subwords, toxicity
+from skytrace.llm import bpe, exact_dedup, jaccard_join, packing, quality_model, quality_rules, subwords, toxicity
 from skytrace.sources.tables import read_table
 
 
@@ -64,3 +64,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_sequences(packing.token_pieces(read_table(spark, tables_dir, "documents"), path))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose four-word shingles overlap by 85 % or more."""
+    return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
