@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm import bpe, exact_dedup, jaccard_join, packing, quality_model, quality_rules, subwords, toxicity
+from skytrace.llm.token_files import read_token_files, write_token_files
+from skytrace.session import fresh_folder
 from skytrace.sources.tables import read_table
 
 
@@ -69,3 +71,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose four-word shingles overlap by 85 % or more."""
     return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as compressed token files and read back."""
+    path, out = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), fresh_folder(spark, "token-files")
+    table = write_token_files(read_table(spark, tables_dir, "documents"), path, 2, out)
+    return read_token_files(spark, out, table)

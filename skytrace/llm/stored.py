@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from skytrace.session import fresh_folder
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write `df` as Parquet under the session's shared folder and return the written table."""
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
