@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import bpe, exact_dedup, jaccard_join, packing, quality_model, quality_rules, subwords, toxicity
+from skytrace.llm import bpe, exact_dedup, jaccard_join, packing, pitman_yor, quality_model, quality_rules, subwords, toxicity
 from skytrace.llm.token_files import read_token_files, write_token_files
 from skytrace.session import fresh_folder
 from skytrace.sources.tables import read_table
@@ -78,3 +78,10 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, out = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), fresh_folder(spark, "token-files")
     table = write_token_files(read_table(spark, tables_dir, "documents"), path, 2, out)
     return read_token_files(spark, out, table)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document by a model that learnt from six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    scores = pitman_yor.text_log_probabilities(docs, _outside_fold(7, 2))
+    return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 _FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def _importable(df: DataFrame) -> DataFrame:
+def importable(df: DataFrame) -> DataFrame:
     environment = df.sparkSession.sparkContext.environment
     path = environment.get("PYTHONPATH", "")
     if _FOLDER not in path.split(os.pathsep):
@@ -25,9 +25,9 @@ def _importable(df: DataFrame) -> DataFrame:
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """`df.mapInArrow` with this package importable."""
-    return _importable(df).mapInArrow(function, schema)
+    return importable(df).mapInArrow(function, schema)
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
     """`applyInArrow` on the groups of `keys`, with this package importable."""
-    return _importable(df).groupBy(*keys).applyInArrow(function, schema)
+    return importable(df).groupBy(*keys).applyInArrow(function, schema)
