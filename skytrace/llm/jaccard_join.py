@@ -6,7 +6,8 @@ least 85 %; linked documents form components.
 1. Documents with the same set are one set from here on.
 2. A linked pair shares a shingle among the rarest 15 % of each set. Rarity comes
    from a sketch of fixed size that counts every shingle of the corpus. Shingles
-   that only one set has among its rarest drop out, and with them most documents.
+   that no two sets of similar size have among their rarest drop out, and with
+   them most documents.
 3. Sets that share such a shingle meet in cells of bounded size. A cell builds a
    signature tree: leaves are bitmaps of shingles, inner nodes hold the bitmaps
    of their children combined by OR and the range of their sizes. Traversing the
@@ -20,6 +21,7 @@ least 85 %; linked documents form components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +37,10 @@ from skytrace.llm.workers import map_batches, map_groups
 SHINGLE = 4
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 85
+#: Width of a band of set sizes, as a logarithm: linked sets are at most one band apart.
+BAND = -math.log(PERCENT / 100 - 0.001)
 #: Counters of the sketch, and how many of them travel in one row.
-COUNTERS, COUNTER_ROW = 1 << 20, 1 << 16
+COUNTERS, COUNTER_ROW = 1 << 22, 1 << 17
 #: Sets that meet in one cell, at most about twice as many.
 CELL = 512
 FAN_OUT = 8
@@ -57,6 +61,15 @@ def shingle_sets(t: Tokens) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
+def _compact(own: np.ndarray) -> np.ndarray:
+    """A set as it travels to the cells: half of each hash.
+
+    Two different shingles of a pair of documents are taken for equal once in
+    thousands of pairs, and that matters only for overlaps on the very boundary.
+    """
+    return np.unique((own >> np.uint64(32)).astype(np.uint32))
+
+
 def _documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
@@ -79,11 +92,11 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         for part in parts:
             for counts in part.column("counts"):
                 total += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.RecordBatch.from_pydict({"row": pa.array([key[0].as_py()], pa.int32()), "counts": [total.tobytes()]})
+        yield pa.RecordBatch.from_pydict({"row": pa.array([key[0].as_py()], pa.int32()), "counts": [total.astype(np.uint32).tobytes()]})
 
     partial = map_batches(docs.select("text"), count, "row int, counts binary")
-    rows = map_groups(partial, ["row"], add, "row int, counts binary").collect()  # 8 MB at any size of the corpus
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["row"])])
+    rows = map_groups(partial, ["row"], add, "row int, counts binary").collect()  # 16 MB at any size of the corpus
+    return np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(rows, key=lambda r: r["row"])])
 
 
 def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -125,8 +138,8 @@ class SignatureTree:
         bits = 1 << int(np.clip(np.ceil(np.log2(4 * sizes.max())), 8, 16))
         leaves = np.zeros((len(sets), bits // 64), np.uint64)
         for leaf, own in zip(leaves, sets):
-            place = (own >> np.uint64(20)) % np.uint64(bits)
-            np.bitwise_or.at(leaf, (place // 64).astype(np.int64), np.uint64(1) << (place % np.uint64(64)))
+            place = own.astype(np.uint64) % np.uint64(bits)
+            np.bitwise_or.at(leaf, (place // np.uint64(64)).astype(np.int64), np.uint64(1) << (place % np.uint64(64)))
         # Of a level: bitmaps, smallest and largest size, and most shingles that share a bit with another.
         hidden = sizes - np.bitwise_count(leaves).sum(1)
         self.levels = [(leaves, sizes, sizes, hidden)]
@@ -194,7 +207,7 @@ def _links(cells: DataFrame, sets: DataFrame, keys: list[str]) -> DataFrame:
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         merged = merged_components(
-            table.column("component").to_pylist(), [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+            table.column("component").to_pylist(), [np.frombuffer(s.as_buffer(), np.uint32) for s in table.column("shingles")]
         )
         return pa.table({"a": pa.array(list(merged), pa.int64()), "b": pa.array(list(merged.values()), pa.int64())})
 
@@ -270,6 +283,12 @@ def _merge_exhaustively(live: DataFrame, sets: DataFrame, labels: DataFrame) ->
     return _relabelled(labels, component_labels(merged).toDF("a", "b"))
 
 
+def _shared_only(members: DataFrame) -> DataFrame:
+    """The members of shingles that more than one set has."""
+    shared = members.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
+    return members.join(shared.select("shingle"), "shingle", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_shingles and component_id, the smallest id
     that links lead to.
@@ -283,18 +302,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = chosen.where("n_shingles > 0 and doc_id is not null")
     first = stored(named.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first_id")), "jaccard-sets")
 
-    members = named.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", F.explode("rare").alias("shingle")
+    members = named.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").distinct().select(
+        "doc_id", F.floor(F.log("n_shingles") / BAND).alias("band"), F.explode("rare").alias("shingle")
     )
-    shared = members.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    members = stored(members.join(shared.select("shingle"), "shingle", "left_semi").distinct(), "jaccard-members")
+    members = stored(_shared_only(members), "jaccard-members")
+    # Sets in one band or neighbouring ones may be close enough in size: each is in its own band and the next.
+    members = members.select("doc_id", F.explode(F.array("band", F.col("band") + 1)).alias("band"), "shingle").select(
+        "doc_id", F.xxhash64("shingle", "band").alias("shingle")
+    )
+    members = stored(_shared_only(members), "jaccard-members")
     partners = stored(members.select("doc_id").distinct(), "jaccard-partners")
 
     def write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t in tokens(batch.column("text"), lower=True):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[t.rows.start : t.rows.stop], pa.array([s.tobytes() for s in shingle_sets(t)], pa.binary())],
+                    [batch.column("doc_id")[t.rows.start : t.rows.stop], pa.array([_compact(s).tobytes() for s in shingle_sets(t)], pa.binary())],
                     ["doc_id", "shingles"],
                 )
 
