@@ -88,8 +88,9 @@ def rebuild_live_counts_from_history(spark: SparkSession, tables_dir: str) -> Da
 def ingest_lag_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of event time: rows stored, mean and greatest load lag, rows later than 60 s.
 
-    Lags are kept in integer microseconds until the final division, so the
-    mean is exact up to the last floating-point step.
+    Lags are summed as whole microseconds in decimals until the final division:
+    the mean is exact up to the last floating-point step, and no number of very
+    old event times overflows the sum.
     """
     h = stored_history(spark, tables_dir).filter(F.col("event_time").isNotNull())
     lag_us = F.unix_micros("ingested_at") - F.unix_micros("event_time")
@@ -98,7 +99,7 @@ def ingest_lag_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(tumbling_window("event_time", "1 hour").alias("window"))
         .agg(
             F.count(F.lit(1)).alias("stored_rows"),
-            F.sum("_lag").alias("_lag_sum"),
+            F.sum(F.col("_lag").cast("decimal(20,0)")).alias("_lag_sum"),
             F.count("_lag").alias("_lag_n"),
             F.max("_lag").alias("_lag_max"),
             F.sum(F.when(F.col("_lag") > 60_000_000, 1).otherwise(0)).cast("long").alias("late_rows"),
@@ -108,7 +109,7 @@ def ingest_lag_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         "window_start",
         "window_end",
         "stored_rows",
-        (F.col("_lag_sum") / F.col("_lag_n") / F.lit(1e6)).alias("mean_lag_s"),
+        (F.col("_lag_sum").cast("double") / F.col("_lag_n") / F.lit(1e6)).alias("mean_lag_s"),
         (F.col("_lag_max") / F.lit(1e6)).alias("max_lag_s"),
         "late_rows",
     )
