@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
 
     sub.add_parser("list", help="list the batch jobs")
+    sub.add_parser("tables", help="print the statements that create the database tables")
 
     pipe = sub.add_parser("pipeline", help="run the streaming history and aggregates")
     pipe.add_argument("--brokers")
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     pipe.add_argument("--with-latest", action="store_true", help="also keep each flight's latest position")
     pipe.add_argument("--jdbc-url")
     pipe.add_argument("--jdbc-properties", default="{}", help="JSON object of JDBC connection properties")
-    pipe.add_argument("--jdbc-connect", help="module:function returning a DB-API connection")
+    pipe.add_argument("--jdbc-connect", help="module:function returning a DB-API connection (default: Spark's JDBC driver)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -62,6 +63,12 @@ def main(argv: list[str] | None = None) -> None:
         print("\n".join(sorted(JOBS)))
         return
 
+    if args.command == "tables":
+        from skytrace.sinks.tables import table_definitions
+
+        print(";\n".join(table_definitions()) + ";")
+        return
+
     spark = build_session()
     if args.command == "job":
         from skytrace.jobs import JOBS

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skytrace.functions.strict_json import json_object
 from skytrace.functions.time import parse_event_time
 from skytrace.schemas import HISTORY_COLUMNS, MESSAGE_SCHEMA
 
@@ -24,7 +25,7 @@ def _text(value: Column) -> Column:
 
 def is_json_object(value: Column) -> Column:
     """True when the bytes are valid UTF-8 holding a JSON object."""
-    return F.coalesce(F.json_object_keys(_text(value)).isNotNull(), F.lit(False))
+    return json_object(_text(value), T.StructType()).isNotNull()
 
 
 def message_struct(value: Column, fields: list[str] | None = None) -> Column:
@@ -35,7 +36,7 @@ def message_struct(value: Column, fields: list[str] | None = None) -> Column:
     """
     wanted = {"timestamp" if f == "event_time" else f for f in (fields or HISTORY_COLUMNS)}
     schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in wanted])
-    return F.from_json(_text(value), schema)
+    return json_object(_text(value), schema)
 
 
 def _number(c: Column) -> Column:

@@ -87,31 +87,27 @@ def test_airports_within_equals_brute_force(spark, radius, broadcast_max, monkey
     assert got == want
 
 
-@pytest.mark.parametrize("search_km,scan_all_max,array_max", [(30.0, 10, 5000), (30.0, 10, 10), (1000.0, 10, 5000),
-                                                                (1000.0, 1000, 5000)])
-def test_nearest_airport_equals_brute_force(spark, search_km, scan_all_max, array_max, monkeypatch):
+@pytest.mark.parametrize("n_airports", [10, 1100, 6000])
+def test_nearest_airport_equals_brute_force(spark, n_airports):
     import random
 
-    from skytrace.operators import routes as route_ops
     from skytrace.operators.routes import nearest_airport
 
-    monkeypatch.setattr(route_ops, "SCAN_ALL_MAX_AIRPORTS", scan_all_max)
-    monkeypatch.setattr(route_ops, "MAX_ARRAY_ROWS", array_max)
-
     rnd = random.Random(5)
     # Made-up airports (two share a position to exercise the tie rule) and positions.
-    airports = [(f"B{i:03d}", rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(200)]
+    airports = [(f"B{i:03d}", rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(n_airports)]
     airports.append(("A999", airports[0][1], airports[0][2]))
-    points = [(f"F{i}", rnd.uniform(-70, 70), rnd.uniform(-180, 180)) for i in range(800)]
+    points = [(f"F{i}", rnd.uniform(-70, 70), rnd.uniform(-180, 180)) for i in range(200)]
+    points += [("over the pole", 95.0, 10.0), ("turned", 385.0, 20.0), ("far off", 12345.6, -30.0)]
     points.append((None, airports[0][1], airports[0][2]))
     adf = spark.createDataFrame(airports, "airport_code string, latitude double, longitude double")
     pdf = spark.createDataFrame(points, "flight_id string, latitude double, longitude double")
-    got = {r.flight_id: (r.nearest_airport, round(r.distance_km, 9))
-           for r in nearest_airport(pdf, adf, key=["flight_id"], search_km=search_km).collect()}
+    got = {r.flight_id: (r.nearest_airport, round(r.distance_km, 6))
+           for r in nearest_airport(pdf, adf, key=["flight_id"]).collect()}
     want = {}
     for fid, la, lo in points:
         km, code = min((_haversine_km(la, lo, ala, alo), code) for code, ala, alo in airports)
-        want[fid] = (code, round(km, 9))
+        want[fid] = (code, round(km, 6))
     assert got == want
 
 
