@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytrace.sources.tables import spread_small_input, table_path
+from skytrace.sources.tables import read_table
 
 LOG_SCHEMA = T.StructType(
     [
@@ -23,8 +23,8 @@ LOG_SCHEMA = T.StructType(
 
 
 def read_position_log(spark: SparkSession, tables_dir: str, name: str = "position_log") -> DataFrame:
-    """Batch read of the landed log table (spread over all cores when it is one small file)."""
-    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
+    """Batch read of the landed log table."""
+    return read_table(spark, tables_dir, name)
 
 
 def position_log_stream(

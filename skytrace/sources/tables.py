@@ -12,18 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table `name` from `tables_dir`; columns are pruned and filters pushed at the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give a scan that yields fewer splits than the cluster has cores one split per core.
-
-    A small table stored as one unsplittable file is otherwise parsed by a
-    single task. Large inputs already have at least that many splits and
-    are returned unchanged, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # Spark Connect sessions expose neither; leave the scan as it is
-        return df
-    return df if splits >= cores else df.repartition(cores)
