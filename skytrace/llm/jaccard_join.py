@@ -1,10 +1,11 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles by signature trees.
 
-Two documents are linked when the sets of their four-word shingles overlap by at
-least 85 %; linked documents form components.
+Two documents are linked when the sets of their word shingles overlap by at least
+a given share, by default 80 % of five-word shingles; linked documents form
+components.
 
 1. Documents with the same set are one set from here on.
-2. A linked pair shares a shingle among the rarest 15 % of each set. Rarity comes
+2. A linked pair shares a shingle among the rarest of each set, 20 % at an overlap of 80 %. Rarity comes
    from a sketch of fixed size that counts every shingle of the corpus. Shingles
    that no two sets of similar size have among their rarest drop out, and with
    them most documents.
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,27 +36,37 @@ from skytrace.llm.stored import stored
 from skytrace.llm.words import Tokens, mixed, tokens
 from skytrace.llm.workers import map_batches, map_groups
 
-SHINGLE = 4
-#: Links need 100 * intersection >= PERCENT * union.
-PERCENT = 85
-#: Width of a band of set sizes, as a logarithm: linked sets are at most one band apart.
-BAND = -math.log(PERCENT / 100 - 0.001)
+
+class Likeness(NamedTuple):
+    """When two texts are near duplicates: 100 * intersection >= percent * union
+    of their sets of shingles of `words` words."""
+
+    words: int = 5
+    percent: int = 80
+
+    @property
+    def band(self) -> float:
+        """Width of a band of set sizes, as a logarithm: linked sets are at most one band apart."""
+        return -math.log(self.percent / 100 - 0.001)
+
+
 #: Counters of the sketch, and how many of them travel in one row.
 COUNTERS, COUNTER_ROW = 1 << 22, 1 << 17
 #: Sets that meet in one cell, at most about twice as many.
 CELL = 512
 FAN_OUT = 8
-_STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+#: Odd multipliers of a word by its place in a shingle.
+_STEPS = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_sets(t: Tokens) -> Iterator[np.ndarray]:
+def shingle_sets(t: Tokens, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; those of a shorter text are one."""
     words = t.hashes()
-    n = max(0, len(words) - SHINGLE + 1)
-    windows = mixed(sum((words[k : k + n] * _STEPS[k] for k in range(SHINGLE)), np.zeros(n, np.uint64)))
+    n = max(0, len(words) - size + 1)
+    windows = mixed(sum((words[k : k + n] * _STEPS[k] for k in range(size)), np.zeros(n, np.uint64)))
     for a, b in zip(t.first[:-1].tolist(), t.first[1:].tolist()):
-        if b - a >= SHINGLE:
-            yield np.unique(windows[a : b - SHINGLE + 1])
+        if b - a >= size:
+            yield np.unique(windows[a : b - size + 1])
         elif b > a:
             yield mixed(np.array([(words[a:b] * _STEPS[: b - a]).sum() + np.uint64(b - a)], np.uint64))
         else:
@@ -74,13 +86,13 @@ def _documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
+def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """For each counter, in how many documents its shingles occur; of fixed size."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for t in tokens(batch.column("text"), lower=True):
-                slots = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(t)]) % np.uint64(COUNTERS)
+                slots = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(t, size)]) % np.uint64(COUNTERS)
                 total += np.bincount(slots.astype(np.int64), minlength=COUNTERS).astype(np.uint32)
         rows = range(COUNTERS // COUNTER_ROW)
         yield pa.RecordBatch.from_pydict({
@@ -99,7 +111,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(rows, key=lambda r: r["row"])])
 
 
-def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def rare_shingles(docs: DataFrame, counts: np.ndarray, like: Likeness) -> DataFrame:
     """doc_id, n_shingles, a 128-bit name of the set (name_a, name_b) and its rarest shingles.
 
     If two sets are linked, the first shingle that they share, in order of
@@ -111,9 +123,9 @@ def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         for batch in batches:
             for t in tokens(batch.column("text"), lower=True):
                 sizes, names, rare = [], [], []
-                for own in shingle_sets(t):
+                for own in shingle_sets(t, like.words):
                     n = len(own)
-                    keep = n - -(-PERCENT * n // 100) + 1 if n else 0
+                    keep = n - -(-like.percent * n // 100) + 1 if n else 0
                     often = shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]
                     sizes.append(n)
                     names.append((own.sum(dtype=np.uint64), mixed(own ^ _STEPS[0]).sum(dtype=np.uint64)))
@@ -132,7 +144,8 @@ def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 class SignatureTree:
     """Bitmaps of shingle sets under nodes that combine them."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
         self.sets = sets
         sizes = np.array([len(s) for s in sets])
         bits = 1 << int(np.clip(np.ceil(np.log2(4 * sizes.max())), 8, 16))
@@ -154,11 +167,11 @@ class SignatureTree:
     def _may_link(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether any set under node a and any under node b can overlap enough."""
         bitmaps, least, most, hidden = self.levels[level]
-        fits = (100 * most[a] >= PERCENT * least[b]) & (100 * most[b] >= PERCENT * least[a])
+        fits = (100 * most[a] >= self.percent * least[b]) & (100 * most[b] >= self.percent * least[a])
         for part in np.array_split(np.flatnonzero(fits), 1 + len(a) * bitmaps.shape[1] // 500_000):
             x, y = a[part], b[part]
             overlap = np.bitwise_count(bitmaps[x] & bitmaps[y]).sum(1) + np.minimum(hidden[x], hidden[y])
-            fits[part] = (100 + PERCENT) * overlap >= PERCENT * (least[x] + least[y])
+            fits[part] = (100 + self.percent) * overlap >= self.percent * (least[x] + least[y])
         return fits
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +189,7 @@ class SignatureTree:
         return (a, b) if len(self.sets) > 1 else (a[:0], b[:0])
 
 
-def merged_components(components: list[int], sets: list[np.ndarray]) -> dict[int, int]:
+def merged_components(components: list[int], sets: list[np.ndarray], percent: int) -> dict[int, int]:
     """For the components that links between the sets merge, the smallest of those they end up with."""
     order = sorted(range(len(sets)), key=lambda k: (len(sets[k]), int(sets[k][0])))
     sets, components = [sets[k] for k in order], [components[k] for k in order]
@@ -187,19 +200,19 @@ def merged_components(components: list[int], sets: list[np.ndarray]) -> dict[int
             root[c] = c = root[root[c]]
         return c
 
-    for a, b in zip(*(side.tolist() for side in SignatureTree(sets).pairs())):
+    for a, b in zip(*(side.tolist() for side in SignatureTree(sets, percent).pairs())):
         x, y = find(components[a]), find(components[b])
         if x == y:
             continue
         small, large = sets[a], sets[b]
         at = np.searchsorted(large, small)
         common = int((large[np.minimum(at, len(large) - 1)] == small).sum())
-        if 100 * common >= PERCENT * (len(small) + len(large) - common):
+        if 100 * common >= percent * (len(small) + len(large) - common):
             root[max(x, y)] = min(x, y)
     return {c: find(c) for c in root if find(c) != c}
 
 
-def _links(cells: DataFrame, sets: DataFrame, keys: list[str]) -> DataFrame:
+def _links(cells: DataFrame, sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """(a, b): component a is linked with component b, from the sets that meet in each cell.
 
     `cells` has the keys, doc_id and component.
@@ -207,7 +220,8 @@ def _links(cells: DataFrame, sets: DataFrame, keys: list[str]) -> DataFrame:
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         merged = merged_components(
-            table.column("component").to_pylist(), [np.frombuffer(s.as_buffer(), np.uint32) for s in table.column("shingles")]
+            table.column("component").to_pylist(), [np.frombuffer(s.as_buffer(), np.uint32) for s in table.column("shingles")],
+            percent,
         )
         return pa.table({"a": pa.array(list(merged), pa.int64()), "b": pa.array(list(merged.values()), pa.int64())})
 
@@ -227,7 +241,9 @@ def _relabelled(labels: DataFrame, merged: DataFrame) -> DataFrame:
     return labels.join(renamed, "component", "left").select("doc_id", F.coalesce("b", "component").alias("component"))
 
 
-def _merge_by_representatives(members: DataFrame, sets: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _merge_by_representatives(
+    members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int
+) -> tuple[DataFrame, DataFrame]:
     """Merge components through one member of each until that brings little.
 
     Every component goes to one cell, so a cell's result renames its components
@@ -243,7 +259,7 @@ def _merge_by_representatives(members: DataFrame, sets: DataFrame, labels: DataF
         cells = sent.join(sizes, "shingle").withColumn(
             "chunk", F.pmod(F.xxhash64("component", F.lit(round_no)), F.ceil(F.col("n") / CELL))
         ).drop("n")
-        merged = stored(_links(cells, sets, ["shingle", "chunk"]), "jaccard-merged")
+        merged = stored(_links(cells, sets, ["shingle", "chunk"], percent), "jaccard-merged")
         gain = merged.count()
         if gain:
             labels = stored(_relabelled(labels, merged), "jaccard-labels")
@@ -253,7 +269,7 @@ def _merge_by_representatives(members: DataFrame, sets: DataFrame, labels: DataF
         round_no += 1
 
 
-def _merge_exhaustively(live: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+def _merge_exhaustively(live: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Compare all members that share a shingle across components.
 
     A shingle's most frequent component needs no comparison with itself. Its
@@ -279,7 +295,7 @@ def _merge_exhaustively(live: DataFrame, sets: DataFrame, labels: DataFrame) ->
     across = placed.where("other and columns > 1").withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)))
     keys = ["shingle", "row", "column"]
     cells = down.unionByName(across).select(*keys, "doc_id", "component").distinct()
-    merged = stored(_links(cells, sets, keys), "jaccard-merged")
+    merged = stored(_links(cells, sets, keys, percent), "jaccard-merged")
     return _relabelled(labels, component_labels(merged).toDF("a", "b"))
 
 
@@ -289,7 +305,9 @@ def _shared_only(members: DataFrame) -> DataFrame:
     return members.join(shared.select("shingle"), "shingle", "left_semi")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", like: Likeness = Likeness()
+) -> DataFrame:
     """One row per input row: doc_id, n_shingles and component_id, the smallest id
     that links lead to.
 
@@ -298,12 +316,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     their id are each returned, and a row without an id has no component.
     """
     rows = _documents(docs, id_col, text_col)
-    chosen = stored(rare_shingles(rows, shingle_counts(rows)), "jaccard-rare")
+    chosen = stored(rare_shingles(rows, shingle_counts(rows, like.words), like), "jaccard-rare")
     named = chosen.where("n_shingles > 0 and doc_id is not null")
     first = stored(named.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first_id")), "jaccard-sets")
 
     members = named.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").distinct().select(
-        "doc_id", F.floor(F.log("n_shingles") / BAND).alias("band"), F.explode("rare").alias("shingle")
+        "doc_id", F.floor(F.log("n_shingles") / like.band).alias("band"), F.explode("rare").alias("shingle")
     )
     members = stored(_shared_only(members), "jaccard-members")
     # Sets in one band or neighbouring ones may be close enough in size: each is in its own band and the next.
@@ -317,15 +335,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for t in tokens(batch.column("text"), lower=True):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[t.rows.start : t.rows.stop], pa.array([_compact(s).tobytes() for s in shingle_sets(t)], pa.binary())],
+                    [batch.column("doc_id")[t.rows.start : t.rows.stop], pa.array([_compact(s).tobytes() for s in shingle_sets(t, like.words)], pa.binary())],
                     ["doc_id", "shingles"],
                 )
 
     sets = stored(map_batches(rows.join(partners, "doc_id", "left_semi"), write_sets, "doc_id long, shingles binary"), "jaccard-shingles")
     labels = partners.select("doc_id", F.col("doc_id").alias("component"))
-    labels, live = _merge_by_representatives(members, sets, labels)
+    labels, live = _merge_by_representatives(members, sets, labels, like.percent)
     if not live.isEmpty():
-        labels = stored(_merge_exhaustively(live, sets, labels), "jaccard-labels")
+        labels = stored(_merge_exhaustively(live, sets, labels, like.percent), "jaccard-labels")
 
     found = first.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "name_a", "name_b", F.coalesce("component", "first_id").alias("component_id")
@@ -336,7 +354,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", like: Likeness = Likeness()
+) -> DataFrame:
     """`docs` with one document of each component, that with the smallest id; all columns stay as they are."""
-    dropped = near_duplicates(docs, id_col, text_col).where("component_id != doc_id").select(F.col("doc_id").alias(id_col))
+    dropped = near_duplicates(docs, id_col, text_col, like).where("component_id != doc_id").select(F.col("doc_id").alias(id_col))
     return docs.join(dropped.distinct(), id_col, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

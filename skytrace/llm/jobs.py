@@ -70,7 +70,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose four-word shingles overlap by 85 % or more."""
-    return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"), like=jaccard_join.Likeness(words=4, percent=85))
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

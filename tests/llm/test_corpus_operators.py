@@ -64,20 +64,37 @@ def test_quality_rules(docs):
         assert not (r.base_failed and r.kept)
 
 
-def test_near_duplicates(docs):
+def edited_copies(n: int) -> list[str]:
+    """Texts in families: each is an earlier one with a few words changed, so overlaps spread around the limit."""
+    rng = np.random.default_rng(7)
+    texts = [words(100 + k, 40 + 5 * k).split() for k in range(8)]
+    while len(texts) < n:
+        own = list(texts[rng.integers(len(texts))])
+        for at in rng.integers(0, len(own), rng.integers(0, 4)):
+            own[at] = f"w{rng.integers(1000)}"
+        texts.append(own)
+    return [" ".join(own) for own in texts]
+
+
+@pytest.mark.parametrize("size, percent", [(5, 80), (4, 85)])
+def test_near_duplicates(spark, docs, size, percent):
     def shingles(text):
         own = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        return {tuple(own[k : k + 4]) for k in range(max(1, len(own) - 3))} if own else set()
+        return {tuple(own[k : k + size]) for k in range(max(1, len(own) - size + 1))} if own else set()
 
-    sets = [shingles(t) for t in TEXTS]
+    copies = edited_copies(150)
+    sets = [shingles(t) for t in TEXTS + copies]
+    links = [
+        (a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if x and y and 100 * len(x & y) >= percent * len(x | y)
+    ]
     label = list(range(len(sets)))
     for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 85 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()}
-    assert got == {k: (len(s), label[k]) for k, s in enumerate(sets)}
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    more = spark.createDataFrame([(len(TEXTS) + k, t) for k, t in enumerate(copies)], "doc_id long, text string")
+    found = jaccard_join.near_duplicates(docs.select("doc_id", "text").union(more), like=jaccard_join.Likeness(size, percent))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {k: (len(s), label[k]) for k, s in enumerate(sets)}
+    assert 8 < len(set(label[len(TEXTS) :])) < 150
 
 
 def test_packing_is_gapless_and_tight(spark):
