@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from skytrace.plans import live_feed, messages, phase, quality, routes, stored, streams, windowed
+from skytrace.plans import live_feed, messages, phase, quality, routes, stored, streams, traffic, windowed
 
 JOBS = {
     "decode_position_log": messages.decode_log,
@@ -58,6 +58,9 @@ JOBS = {
     "aggregate_key_violations": quality.aggregate_key_violations,
     "implausible_jumps": quality.implausible_jumps,
     "flight_path_length": quality.flight_path_length,
+    "audit_history_load": quality.audit_history_load,
+    "aircraft_tracks": traffic.aircraft_tracks,
+    "close_encounters": traffic.close_encounters,
     "flight_legs": quality.flight_legs,
     "load_history_table": streams.load_history_table,
     "learn_flight_phase": phase.learn_flight_phase,

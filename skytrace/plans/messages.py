@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytrace.operators.decode import decode_position_log, history_records, is_json_object
+from skytrace.operators.decode import (
+    decode_messages,
+    decode_position_log,
+    distinct_records,
+    history_records,
+    is_json_object,
+)
 from skytrace.operators.latest import in_box
 from skytrace.schemas import DEFAULT_BOX, HISTORY_COLUMNS
 from skytrace.sources.log import from_offsets, read_position_log
@@ -116,14 +122,13 @@ def repeated_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame
     Payloads are compared by their SHA-256 digest, so only 32 bytes per record
     travel through the shuffle instead of the whole message.
     """
-    d = decoded_log(
-        spark, tables_dir, keep_value=True, fields=["flight_id", "event_time", "latitude", "longitude"]
-    ).filter(
-        F.col("flight_id").isNotNull() & F.col("event_time").isNotNull()
-    )
+    log = read_position_log(spark, tables_dir).withColumn("digest", F.unhex(F.sha2("value", 256)))
+    fields = ["flight_id", "event_time", "latitude", "longitude"]
+    decoded = decode_messages(log, keep=["log_partition", "log_offset", "digest"], fields=fields)
+    d = distinct_records(decoded.filter(F.col("flight_id").isNotNull() & F.col("event_time").isNotNull()))
     grouped = d.groupBy("flight_id", "event_time").agg(
         F.count(F.lit(1)).alias("reports"),
-        F.count_distinct(F.unhex(F.sha2(F.col("value"), 256))).alias("distinct_values"),
+        F.count_distinct("digest").alias("distinct_values"),
         F.count_distinct(F.struct("latitude", "longitude")).alias("distinct_positions"),
     )
     return grouped.filter(F.col("reports") >= 2)
