@@ -61,6 +61,7 @@ JOBS = {
     "audit_history_load": quality.audit_history_load,
     "aircraft_tracks": traffic.aircraft_tracks,
     "close_encounters": traffic.close_encounters,
+    "close_approaches": traffic.close_approaches_of_log,
     "flight_legs": quality.flight_legs,
     "load_history_table": streams.load_history_table,
     "learn_flight_phase": phase.learn_flight_phase,
