@@ -76,8 +76,8 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written as compressed token files and read back."""
     path, out = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), fresh_folder(spark, "token-files")
-    table = write_token_files(read_table(spark, tables_dir, "documents"), path, 2, out)
-    return read_token_files(spark, out, table)
+    write_token_files(read_table(spark, tables_dir, "documents"), path, 2, out)
+    return read_token_files(spark, out)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ frequency table, and each stretch of documents becomes an entropy-coded frame.
 Frames are independent and carry a checksum and the documents they hold, so
 they are checkpoints from which readers start anywhere, in parallel. They are
 written as rows of Parquet files, which any executor can write and read
-wherever the cluster keeps its data.
+wherever the cluster keeps its data. The id counts, from which readers make the
+frequency table, lie beside the frames.
 """
 
 from __future__ import annotations
@@ -75,9 +76,9 @@ def _id_counts(tokens: DataFrame, vocabulary: int, kind: str) -> np.ndarray:
 
 def write_token_files(
     docs: DataFrame, tokenizer_path: str, end_id: int, out_path: str, id_col: str = "doc_id", text_col: str = "text"
-) -> FrequencyTable:
+) -> None:
     """Write the ids of every text, each followed by `end_id`, in ascending order of
-    their ids, to a new folder `out_path`. Returns the frequency table that readers need.
+    their ids, to a new folder `out_path`: `frames`, and the `counts` needed to read them.
 
     Null texts count as empty. Rows repeated with their id follow each other;
     rows without an id have no place in the order and are left out.
@@ -87,6 +88,7 @@ def write_token_files(
     vocabulary = max(int(encode_text.ids.max()), end_id) + 1
     kind = "<u2" if encode_text.ids.max() < 1 << 16 else "<u4"
     counts = _id_counts(tokens, vocabulary, kind)
+    docs.sparkSession.createDataFrame([(counts.tolist(),)], "counts array<long>").coalesce(1).write.parquet(f"{out_path}/counts")
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,17 +116,16 @@ def write_token_files(
             yield frame()
 
     schema = "part int, first_doc long, doc_ids array<long>, lengths array<long>, n_tokens long, frame binary"
-    map_batches(tokens.select("doc_id", "ids", "part"), frames, schema).write.option("compression", "none").parquet(out_path)
-    return FrequencyTable(counts)
+    map_batches(tokens.select("doc_id", "ids", "part"), frames, schema).write.option("compression", "none").parquet(f"{out_path}/frames")
 
 
-def read_token_files(spark, path: str, table: FrequencyTable) -> DataFrame:
+def read_token_files(spark, path: str) -> DataFrame:
     """doc_id, start, n_tokens and ids_crc32 of every document in the files at `path`.
 
     `start` counts the ids of all documents before. It is summed in two steps,
     over the parts and within each part, from the frames' sizes alone.
     """
-    frames = spark.read.parquet(path)
+    frames = spark.read.parquet(f"{path}/frames")
     sizes = frames.groupBy("part").agg(F.sum("n_tokens").alias("n"), F.min("first_doc").alias("lo"))
     earlier = F.sum("n").over(Window.orderBy("lo").rowsBetween(Window.unboundedPreceding, -1))
     parts = sizes.select("part", F.coalesce(earlier, F.lit(0)).alias("before"))
@@ -132,7 +133,8 @@ def read_token_files(spark, path: str, table: FrequencyTable) -> DataFrame:
     starts = frames.select("part", "first_doc", F.coalesce(inside, F.lit(0)).alias("inside")).join(parts, "part").select(
         "part", "first_doc", (F.col("before") + F.col("inside")).alias("start")
     )
-    shared = spark.sparkContext.broadcast(table)
+    counts = spark.read.parquet(f"{path}/counts").first()["counts"]
+    shared = spark.sparkContext.broadcast(FrequencyTable(np.array(counts, np.int64)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -120,11 +121,12 @@ def test_bpe_and_token_files(spark, docs):
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     path = os.path.join(folder, "word_bpe_49k.json")
     out = fresh_folder(spark, "test-token-files")
-    table = write_token_files(docs.orderBy(F.desc("doc_id")), path, 2, out)
+    write_token_files(docs.orderBy(F.desc("doc_id")), path, 2, out)
     start, encode = 0, subwords.TextEncoder(path)
-    for r in read_token_files(spark, out, table).orderBy("doc_id").collect():
-        n = len(encode.tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids) + 1
-        assert (r.start, r.n_tokens) == (start, n)
+    for r in read_token_files(spark, out).orderBy("doc_id").collect():  # the folder is all that a reader needs
+        ids = [*encode.tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 2]
+        n = len(ids)
+        assert (r.start, r.n_tokens, r.ids_crc32) == (start, n, zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += n
 
 
