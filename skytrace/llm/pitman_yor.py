@@ -1,15 +1,13 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor language model.
 
-A word is drawn in the restaurant of its context, the class of the word before
-it. All of these share the restaurant of single words as their parent, and that
+A word is drawn in the restaurant of its context, the word before it. All of these share the restaurant of single words as their parent, and that
 one falls back on an even choice among the known words and one unknown word.
 Each sweep of the Gibbs sampler seats the customers of every dish anew, given
 what the parent says about it; predictions average the sweeps.
 
-Counts and seating are kept by word, over all of the corpus. Texts are scored in
-blocks: a block asks for the words that it holds, each once, so what moves
-grows with vocabularies rather than with texts, and a frequent word is asked
-for once by each block.
+Counts and seating are kept by pair of words, over all of the corpus. Texts are
+scored in blocks: a block asks for the words, contexts and pairs that it holds,
+each once, so a frequent pair is asked for once by each block.
 """
 
 from __future__ import annotations
@@ -19,22 +17,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.llm.stored import stored
 from skytrace.llm.words import Tokens, mixed, tokens
 from skytrace.llm.workers import importable, map_batches, map_groups
 
-#: Context classes; a word's key has the class in its lowest bits.
-CLASSES = 64
-_WORD = ~np.int64(CLASSES - 1)
 _END, _START = np.uint64(0xE17D << 40), np.uint64(0x57A7 << 40)
 
 #: Discounts of the context restaurants and of their parent.
 DISCOUNT, PARENT_DISCOUNT = 0.6, 0.2
-#: Strength of a context restaurant as a share of its customers, and of the parent for each known word.
-STRENGTH, PARENT_STRENGTH = 0.5, 0.6
+#: Strength of a context restaurant, and of the parent for each known word.
+STRENGTH, PARENT_STRENGTH = 1.0, 0.6
 SWEEPS, BURN_IN = 4, 1
 
 BLOCK_DOCS = 12_000
@@ -42,10 +37,11 @@ BUCKET_KEYS = 400_000
 HELD_KEYS = 2_000_000
 
 
-def token_keys(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Word and context class of every token in one integer, and the tokens of each text.
+def token_keys(t: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of every token's word and of its context, and the tokens of each text.
 
     Each text ends with one end token; the first word's context is the text's beginning.
+    A word has another key as a context, so context ^ word is the key of the pair.
     """
     counts = t.counts() + 1
     first = np.cumsum(counts) - counts
@@ -54,33 +50,44 @@ def token_keys(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
     before = np.empty_like(words)
     before[1:] = words[:-1]
     before[first] = _START
-    return (words.view(np.int64) & _WORD) | (mixed(before) % np.uint64(CLASSES)).astype(np.int64), counts
+    return words.view(np.int64), mixed(before).view(np.int64), counts
 
 
-def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    kinds, at = np.unique(keys, return_inverse=True)
-    return kinds, np.bincount(at, n, len(kinds)).astype(np.int64)
+def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """(before, word, n) with each pair once."""
+    before, words, n = (np.concatenate(column) for column in zip(*parts))
+    kinds, first, at = np.unique(before ^ words, return_index=True, return_inverse=True)
+    return before[first], words[first], np.bincount(at, n, len(kinds)).astype(np.int64)
 
 
-def count_keys(docs: DataFrame) -> DataFrame:
-    """(key, n): how often each word follows each context class. Tasks add up before they send."""
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """(before, word, n, customers, kinds): how often each word follows each context, and
+    how many words and different words follow that context. Tasks add up before they send."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        held, size = [], 0
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for at in range(0, len(keys), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 100_000]), pa.array(n[at : at + 100_000])], ["key", "n"])
+            columns = _summed(held) if held else ()
+            for at in range(0, len(columns[0]) if held else 0, 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["before", "word", "n"])
 
         for batch in batches:
             for t in tokens(batch.column("text"), lower=True):
-                more, times = np.unique(token_keys(t)[0], return_counts=True)
-                keys, n = _summed(np.concatenate([keys, more]), np.concatenate([n, times]))
-                if len(keys) > HELD_KEYS:
+                words, before, _ = token_keys(t)
+                _, first, times = np.unique(before ^ words, return_index=True, return_counts=True)
+                held.append((before[first], words[first], times))
+                size += len(first)
+                if size > HELD_KEYS:
                     yield from rows()
-                    keys, n = keys[:0], n[:0]
+                    held, size = [], 0
         yield from rows()
 
-    return map_batches(docs.select("text"), count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    # Dealt by context, so that sums by pair and by context need no further shuffle.
+    dealt = map_batches(docs.select("text"), count, "before long, word long, n long").repartition("before")
+    context = Window.partitionBy("before")
+    return dealt.groupBy("before", "word").agg(F.sum("n").alias("n")).select(
+        "*", F.sum("n").over(context).alias("customers"), F.count("n").over(context).alias("kinds")
+    )
 
 
 def seated(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -107,100 +114,102 @@ def seated(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.r
 class Totals:
     """Sums over the corpus; their size does not depend on it."""
 
-    tokens: int  # N
-    words: int  # V
-    in_class: np.ndarray  # customers of each context restaurant
-    tables: np.ndarray  # and their tables
-    parent_tables: float = 0.0
+    tokens: int
+    words: int
+    sent: float  # customers of the parent restaurant
+    top: float = 0.0  # and their tables
 
 
-def _seat(counts: DataFrame, totals: Totals) -> DataFrame:
-    """For each word: its count, its customers and tables in the parent restaurant, and,
-    by class, its customers in the context restaurants less the discount for their tables."""
-    strength = STRENGTH * totals.in_class
+def _seat(counts: DataFrame, totals: Totals, pairs: int) -> DataFrame:
+    """For each word: its count, its customers and tables in the parent restaurant, and
+    by context its customers and their tables."""
     parent_strength = PARENT_STRENGTH * totals.words
 
     def seat(table: pa.Table) -> pa.Table:
-        table = table.sort_by("key")
-        keys, n = table.column("key").to_numpy(), table.column("n").to_numpy()
-        words, first, at = np.unique(keys & _WORD, return_index=True, return_inverse=True)
-        kind = keys & (CLASSES - 1)
+        table = table.sort_by([("word", "ascending"), ("before", "ascending")])
+        keys, before, n, pull = (table.column(c).to_numpy() for c in ("word", "before", "n", "pull"))
+        words, first, at = np.unique(keys, return_index=True, return_inverse=True)
         rng = np.random.default_rng(abs(int(keys[0])))
         total = np.add.reduceat(n, first)
         parent = total / totals.tokens
         sums = [np.zeros(len(keys)), np.zeros(len(words)), np.zeros(len(words))]
         for sweep in range(SWEEPS):
-            own = seated(n, (strength + DISCOUNT * totals.tables)[kind] * parent[at], DISCOUNT, rng)
+            own = seated(n, pull * parent[at], DISCOUNT, rng)
             sent = np.add.reduceat(own, first)
             top = seated(sent, np.full(len(words), (parent_strength + PARENT_DISCOUNT * totals.words) / (totals.words + 1)), PARENT_DISCOUNT, rng)
-            parent = (sent - PARENT_DISCOUNT * top + parent_strength / (totals.words + 1)) / (parent_strength + totals.tables.sum())
+            parent = (sent - PARENT_DISCOUNT * top + parent_strength / (totals.words + 1)) / (parent_strength + totals.sent)
             if sweep >= BURN_IN:
                 for held, new in zip(sums, (own, sent, top)):
                     held += new / (SWEEPS - BURN_IN)
         ends = np.append(first, len(keys)).astype(np.int32)
-        pairs = lambda values: pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        by_context = lambda values: pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
         return pa.table({
             "word": words, "n": total, "sent": sums[1], "top": sums[2],
-            "classes": pairs(kind.astype(np.int8)), "own": pairs((n - DISCOUNT * sums[0]).astype(np.float32)),
+            "before": by_context(before), "customers": by_context(n), "tables": by_context(sums[0].astype(np.float32)),
         })
 
-    buckets = max(1, -(-counts.count() // BUCKET_KEYS))
-    dealt = counts.withColumn("bucket", F.pmod(F.xxhash64(F.shiftright("key", 6)), F.lit(buckets)))
-    return map_groups(dealt, ["bucket"], seat, "word long, n long, sent double, top double, classes array<tinyint>, own array<float>")
+    # Each context has a table for each of its words at least.
+    pull = (STRENGTH + DISCOUNT * F.col("kinds")).alias("pull")
+    buckets = max(1, -(-pairs // BUCKET_KEYS))
+    dealt = counts.select("word", "before", "n", pull, F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket"))
+    schema = "word long, n long, sent double, top double, before array<long>, customers array<long>, tables array<float>"
+    return map_groups(dealt, ["bucket"], seat, schema)
 
 
 def fit(docs: DataFrame) -> tuple[DataFrame, Totals]:
-    """The seating of every word in the texts of `docs`, and the sums that predictions need."""
-    counts = stored(count_keys(docs), "language-model-counts")
-    by_class = counts.groupBy(F.col("key").bitwiseAND(CLASSES - 1).alias("k")).agg(F.sum("n").alias("n")).collect()  # a row a class
-    in_class = np.zeros(CLASSES)
-    for row in by_class:
-        in_class[row["k"]] = row["n"]
-    words = counts.select(F.shiftright("key", 6)).distinct().count()
-    totals = Totals(int(in_class.sum()), words, in_class, 0.6 * in_class)
-    seating = stored(_seat(counts, totals), "language-model-seating")
-    left = seating.select(F.explode(F.arrays_zip("classes", "own")).alias("p")).groupBy("p.classes").agg(F.sum("p.own").alias("own"))
-    for row in left.collect():  # a row a class
-        totals.tables[row["classes"]] = (in_class[row["classes"]] - row["own"]) / DISCOUNT
-    totals.parent_tables = seating.agg(F.sum("top")).first()[0] or 0.0
-    return seating, totals
-
-
-def _block_scores(texts: pa.Array, seating: pa.Table, totals: Totals) -> list[np.ndarray]:
-    """Per text: tokens, known tokens, add-one score and model score."""
-    seating = seating.sort_by("word")
-    words, n, sent, top = (seating.column(c).to_numpy() for c in ("word", "n", "sent", "top"))
-    classes, own = (seating.column(c).combine_chunks() for c in ("classes", "own"))
-    sizes = np.diff(classes.offsets.to_numpy())
-    pairs = np.repeat(words, sizes) | classes.flatten().to_numpy().astype(np.int64)
-    order = np.argsort(pairs)
-    pairs, own = pairs[order], own.flatten().to_numpy()[order].astype(float)
+    """What the texts of `docs` teach, by key, and the sums that predictions need.
 
+    A word's row has its count and its customers and tables in the parent
+    restaurant, a context's row its customers and tables, and a pair's row its
+    customers less the discount for their tables.
+    """
+    counts = stored(count_pairs(docs), "language-model-counts")
+    sums = counts.agg(F.sum("n").alias("tokens"), F.count("n").alias("pairs")).first()
+    # All words but the end are contexts too, and the beginning is only a context.
+    words = counts.select("before").distinct().count()
+    totals = Totals(sums["tokens"] or 0, words, sums["pairs"])
+    seating = stored(_seat(counts, totals, sums["pairs"]), "language-model-seating")
+    parent = seating.agg(F.sum("sent").alias("sent"), F.sum("top").alias("top")).first()
+    totals.sent, totals.top = parent["sent"] or 0.0, parent["top"] or 0.0
+    pairs = seating.select("word", F.explode(F.arrays_zip("before", "customers", "tables")).alias("p")).select("word", "p.*")
+    contexts = pairs.groupBy("before").agg(F.sum("customers").cast("double").alias("a"), F.sum("tables").alias("b"))
+    none = F.lit(None).cast("double")
+    learnt = seating.select(F.col("word").alias("key"), F.col("n").cast("double").alias("a"), F.col("sent").alias("b"), F.col("top").alias("c"))
+    learnt = learnt.union(contexts.select("before", "a", "b", none)).union(
+        pairs.select(F.col("before").bitwiseXOR(F.col("word")), F.col("customers") - DISCOUNT * F.col("tables"), none, none)
+    )
+    return learnt, totals
+
+
+def _block_scores(texts: pa.Array, learnt: pa.Table, totals: Totals) -> list[np.ndarray]:
+    """Per text: tokens, known tokens, add-one score and model score."""
+    learnt = learnt.sort_by("key")
+    keys = learnt.column("key").to_numpy()
+    columns = {c: learnt.column(c).to_numpy() for c in "abc"}
     parent_strength = PARENT_STRENGTH * totals.words
-    even = (parent_strength + PARENT_DISCOUNT * totals.parent_tables) / (totals.words + 1)
-    scale = parent_strength + totals.tables.sum()
-    strength = STRENGTH * totals.in_class
-    pull = strength + DISCOUNT * totals.tables
-    size = np.maximum(strength + totals.in_class, 1e-9)
+    even = (parent_strength + PARENT_DISCOUNT * totals.top) / (totals.words + 1)
+    scale = parent_strength + totals.sent
 
-    def found(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(sorted_keys, keys), max(0, len(sorted_keys) - 1))
-        return at, (sorted_keys[at] == keys) if len(sorted_keys) else np.zeros(len(keys), bool)
+    def found(wanted: np.ndarray, names: str) -> list[np.ndarray]:
+        """The named values of each key, 0 where nothing was learnt."""
+        if not len(keys):
+            return [np.zeros(len(wanted)) for _ in names]
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return [np.where(keys[at] == wanted, columns[c][at], 0.0) for c in names]
 
     out = []
     for t in tokens(texts, lower=True):
-        keys, counts = token_keys(t)
-        kinds, back = np.unique(keys, return_inverse=True)
-        k = kinds & (CLASSES - 1)
-        at, known = found(words, kinds & _WORD)
-        pick = lambda values: np.where(known, values[at], 0) if len(values) else np.zeros(len(kinds))
-        parent = (pick(sent) - PARENT_DISCOUNT * pick(top) + even) / scale if scale else np.ones(len(kinds))
-        pair, seen = found(pairs, kinds)
-        here = np.where(seen, own[pair], 0) if len(own) else np.zeros(len(kinds))
-        model = np.where(totals.in_class[k] > 0, (here + pull[k] * parent) / size[k], parent)
-        base = (pick(n) + 1) / (totals.tokens + totals.words + 1)
+        words, before, counts = token_keys(t)
+        _, at, back = np.unique(before ^ words, return_index=True, return_inverse=True)
+        words, before = words[at], before[at]
+        n, sent, top = found(words, "abc")
+        customers, tables = found(before, "ab")
+        (own,) = found(before ^ words, "a")
+        parent = (sent - PARENT_DISCOUNT * top + even) / scale if scale else np.ones(len(words))
+        model = np.where(customers > 0, (own + (STRENGTH + DISCOUNT * tables) * parent) / (STRENGTH + customers), parent)
+        base = (n + 1) / (totals.tokens + totals.words + 1)
         first = np.cumsum(counts) - counts
-        out.append((counts, *(np.add.reduceat(v[back], first) for v in (known.astype(np.int64), np.log10(base), np.log10(model)))))
+        out.append((counts, *(np.add.reduceat(v[back], first) for v in ((n > 0).astype(np.int64), np.log10(base), np.log10(model)))))
     return [np.concatenate(column) for column in zip(*out)]
 
 
@@ -215,24 +224,29 @@ def text_log_probabilities(
     empty texts consist of the end. Every input row gives one output row.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    seating, totals = fit(rows.where(trained))
+    learnt, totals = fit(rows.where(trained))
     blocks = max(1, -(-rows.count() // BLOCK_DOCS))
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")).repartition("block")
     dealt = stored(dealt, "language-model-blocks", "zstd")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
+        held: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             numbers = batch.column("block").to_numpy()
             for block in np.unique(numbers).tolist():
                 own = batch.column("text").filter(pa.array(numbers == block))
-                new = [np.unique(token_keys(t)[0] & _WORD) for t in tokens(own, lower=True)]
-                held[block] = np.unique(np.concatenate([held.get(block, np.zeros(0, np.int64)), *new]))
-        for block, words in held.items():
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block, np.int32)), pa.array(words)], ["block", "word"])
+                for t in tokens(own, lower=True):
+                    words, before, _ = token_keys(t)
+                    held.setdefault(block, []).append(np.unique(np.concatenate([words, before, before ^ words])))
+        for block, parts in held.items():
+            keys = np.unique(np.concatenate(parts))
+            for at in range(0, len(keys), 100_000):
+                part = keys[at : at + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block, np.int32)), pa.array(part)], ["block", "key"])
 
-    asked = map_batches(dealt.select("block", "text"), ask, "block int, word long").distinct()
-    answers = asked.join(seating, "word")
+    # A block is in one task, or in a few if its file is read in pieces: then a key may be answered twice.
+    asked = map_batches(dealt.select("block", "text"), ask, "block int, key long")
+    answers = asked.join(learnt, "key")
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         n, known, base, model = _block_scores(texts.column("text").combine_chunks(), answers, totals)

@@ -158,6 +158,15 @@ def test_language_model(docs):
     assert rows[9].score > rows[9].base_score  # held out, of the same words
 
 
+def test_language_model_tells_each_preceding_word_apart(spark):
+    # 300 made-up pairs: each first word is always followed by its own second word.
+    rows = [(i, f"a{i % 300} b{i % 300}") for i in range(3000)] + [(3000, "a1 b1"), (3001, "a1 b2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in pitman_yor.text_log_probabilities(docs, F.col("doc_id") < 3000).where("doc_id >= 3000").collect()}
+    assert scores[3000] > -2.8  # one of 300 first words; what follows is all but certain
+    assert scores[3000] - scores[3001] > 2
+
+
 def test_classifiers_on_held_out_labels(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     odd = F.col("doc_id") % 2 == 1
