@@ -1,17 +1,18 @@
 """Chat transcripts from trees of replies.
 
 Messages name the message they answer. Every path from a first message to one
-without replies is a branch; the branch with the highest total score is
-formatted as one conversation.
+without replies is a branch. Branches are ranked by their total scores, and each
+of the best, as many as the caller wants, is formatted as one conversation.
 
 Branches are found by self-joins that double the distance they look back, so a
-thread of a thousand replies takes ten joins. No window or group holds more
-than the messages of one conversation, which is one row of the result anyway.
+thread of a thousand replies takes ten joins. No group holds more than the
+messages of one conversation, which is one row of the result anyway; ranking
+sorts the last messages of a tree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.llm.stored import stored
@@ -30,8 +31,9 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def best_branches(messages: DataFrame) -> DataFrame:
-    """The messages on the best branch of each tree, with their depth from 0.
+def best_branches(messages: DataFrame, most: int | None = 1) -> DataFrame:
+    """The messages on the `most` best branches of each tree (None: on all), with
+    the rank of their branch from 1 and their depth from 0.
 
     `messages` has tree_id, message_id, parent_id (null, or not a message of the
     tree, for a first message), role, text and score (null counts as 0). Of
@@ -69,33 +71,35 @@ def best_branches(messages: DataFrame) -> DataFrame:
 
     answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).where("message_id is not null").distinct()
     leaves = climb.where("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
-    best = leaves.groupBy("tree_id").agg(
-        F.min(F.struct((-F.col("total")).alias("total"), (-F.col("hops")).alias("hops"), "message_id")).alias("b")
-    ).select("tree_id", F.col("b.message_id").alias("message_id"), (-F.col("b.hops") - 1).cast("int").alias("depth"))
-    # Collect the branch: with jumps of 2**k, 2**(k-1), ... 1 from all members found so far.
+    order = Window.partitionBy("tree_id").orderBy((-F.col("total")).asc(), (-F.col("hops")).asc(), "message_id")
+    best = leaves.withColumn("branch", F.row_number().over(order))
+    if most is not None:
+        best = best.where(F.col("branch") <= most)
+    best = best.select("tree_id", "branch", "message_id", (F.col("hops") - 1).cast("int").alias("depth"))
+    # Collect each branch: with jumps of 2**k, 2**(k-1), ... 1 from all members found so far.
     branch = best
     for k in range(len(jumps) - 1, -1, -1):
         higher = branch.join(jumps[k], ["tree_id", "message_id"]).where("up is not null").select(
-            "tree_id", F.col("up").alias("message_id"), (F.col("depth") - 2**k).cast("int").alias("depth")
+            "tree_id", "branch", F.col("up").alias("message_id"), (F.col("depth") - 2**k).cast("int").alias("depth")
         )
         branch = branch.unionByName(higher)
     return stored(branch, "chat-branch").join(messages, ["tree_id", "message_id"])
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """tree_id, `formatted` and `loss_spans`, one row for each conversation.
+    """tree_id, branch, `formatted` and `loss_spans`, one row for each conversation.
 
-    `turns` has tree_id, depth, role and text; null roles and texts count as
+    `turns` has tree_id, branch, depth, role and text; null roles and texts count as
     empty. `loss_spans` are (start, length) in code points of the texts written
     by `trained_role`, which a model learns to produce.
     """
     turn = turns.select(
-        "tree_id", "depth",
+        "tree_id", "branch", "depth",
         F.concat(F.lit(TURN), escaped(F.coalesce("role", F.lit(""))), F.lit(BODY)).alias("head"),
         escaped(F.coalesce("text", F.lit(""))).alias("body"),
         F.coalesce(F.col("role") == trained_role, F.lit(False)).alias("trained"),
     )
-    rows = turn.groupBy("tree_id").agg(F.array_sort(F.collect_list(F.struct("depth", "head", "body", "trained"))).alias("t"))
+    rows = turn.groupBy("tree_id", "branch").agg(F.array_sort(F.collect_list(F.struct("depth", "head", "body", "trained"))).alias("t"))
     lengths = F.transform("t", lambda t: F.length(t["head"]) + F.length(t["body"]) + len(END))
     rows = rows.withColumn("starts", F.aggregate(
         lengths, F.array(F.lit(0)), lambda starts, n: F.concat(starts, F.array(F.element_at(starts, -1) + n))
@@ -104,7 +108,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         (F.get("starts", k) + F.length(t["head"])).alias("start"), F.length(t["body"]).alias("length"), t["trained"].alias("trained")
     ))
     return rows.select(
-        "tree_id",
+        "tree_id", "branch",
         F.array_join(F.transform("t", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "").alias("formatted"),
         F.transform(F.filter(spans, lambda s: s["trained"]), lambda s: F.struct(s["start"], s["length"])).alias("loss_spans"),
     )

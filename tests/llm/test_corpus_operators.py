@@ -149,6 +149,8 @@ def test_best_branch_of_a_reply_tree(spark):
     row = made.select(chat.parsed_turns(F.col("formatted")).alias("t"), chat.trained_text(F.col("formatted"), F.col("loss_spans")).alias("learnt")).first()
     assert [tuple(t) for t in row.t] == [("user", "hi <|end|>"), ("assistant", "<\\|b"), ("user", "")]
     assert row.learnt == "<\\|b"
+    both = chat.format_conversations(chat.best_branches(messages, most=None)).select("branch", chat.parsed_turns(F.col("formatted")).alias("t"))
+    assert {r.branch: [t.text for t in r.t] for r in both.collect()} == {1: ["hi <|end|>", "<\\|b", ""], 2: ["hi <|end|>", "a", "c"]}
 
 
 def test_language_model(docs):
