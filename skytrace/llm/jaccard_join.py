@@ -14,10 +14,8 @@ components.
    of their children combined by OR and the range of their sizes. Traversing the
    tree against itself prunes pairs of nodes whose largest possible overlap is
    too small; the pairs of leaves that remain are compared exactly.
-4. First each component sends one member to one cell, which merges large groups
-   of near copies in a few rounds. Then all members that share a shingle across
-   components meet, large groups spread over a grid of cells in which every such
-   pair has one. That last round is exhaustive, so no link is lost.
+4. Cells are dealt out by `buckets`, which merges large groups of near copies
+   first and then lets every pair meet that could still link two components.
 """
 
 from __future__ import annotations
@@ -31,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.llm.components import component_labels
+from skytrace.llm.buckets import merged_labels, shared_only
+from skytrace.llm.id_filter import id_bit, id_bits, wanted
 from skytrace.llm.stored import stored
 from skytrace.llm.words import Tokens, mixed, tokens
 from skytrace.llm.workers import map_batches, map_groups
@@ -50,10 +49,8 @@ class Likeness(NamedTuple):
         return -math.log(self.percent / 100 - 0.001)
 
 
-#: Counters of the sketch, and how many of them travel in one row.
-COUNTERS, COUNTER_ROW = 1 << 22, 1 << 17
-#: Sets that meet in one cell, at most about twice as many.
-CELL = 512
+#: Counters of the sketch, one byte each, and how many of them travel in one row.
+COUNTERS, COUNTER_ROW = 1 << 24, 1 << 17
 FAN_OUT = 8
 #: Odd multipliers of a word by its place in a shingle.
 _STEPS = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -87,13 +84,14 @@ def _documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """For each counter, in how many documents its shingles occur; of fixed size."""
+    """For each counter, in how many documents its shingles occur, 255 for more; of fixed size."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
+        total = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
             for t in tokens(batch.column("text"), lower=True):
                 slots = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(t, size)]) % np.uint64(COUNTERS)
-                total += np.bincount(slots.astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+                slots, often = np.unique(slots.astype(np.int64), return_counts=True)
+                total[slots] = np.minimum(total[slots] + often, 255)
         rows = range(COUNTERS // COUNTER_ROW)
         yield pa.RecordBatch.from_pydict({
             "row": pa.array(rows, pa.int32()), "counts": [total[k * COUNTER_ROW : (k + 1) * COUNTER_ROW].tobytes() for k in rows]
@@ -103,12 +101,13 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         total = np.zeros(COUNTER_ROW, np.int64)
         for part in parts:
             for counts in part.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.RecordBatch.from_pydict({"row": pa.array([key[0].as_py()], pa.int32()), "counts": [total.astype(np.uint32).tobytes()]})
+                total += np.frombuffer(counts.as_buffer(), np.uint8)
+        counts = np.minimum(total, 255).astype(np.uint8).tobytes()
+        yield pa.RecordBatch.from_pydict({"row": pa.array([key[0].as_py()], pa.int32()), "counts": [counts]})
 
     partial = map_batches(docs.select("text"), count, "row int, counts binary")
     rows = map_groups(partial, ["row"], add, "row int, counts binary").collect()  # 16 MB at any size of the corpus
-    return np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(rows, key=lambda r: r["row"])])
+    return np.concatenate([np.frombuffer(r["counts"], np.uint8) for r in sorted(rows, key=lambda r: r["row"])])
 
 
 def rare_shingles(docs: DataFrame, counts: np.ndarray, like: Likeness) -> DataFrame:
@@ -212,99 +211,6 @@ def merged_components(components: list[int], sets: list[np.ndarray], percent: in
     return {c: find(c) for c in root if find(c) != c}
 
 
-def _links(cells: DataFrame, sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """(a, b): component a is linked with component b, from the sets that meet in each cell.
-
-    `cells` has the keys, doc_id and component.
-    """
-    def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        merged = merged_components(
-            table.column("component").to_pylist(), [np.frombuffer(s.as_buffer(), np.uint32) for s in table.column("shingles")],
-            percent,
-        )
-        return pa.table({"a": pa.array(list(merged), pa.int64()), "b": pa.array(list(merged.values()), pa.int64())})
-
-    return map_groups(cells.join(sets, "doc_id"), keys, link, "a long, b long")
-
-
-def _across(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members, with their component, of shingles that more than one component has."""
-    named = members.join(labels, "doc_id")
-    live = named.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    return named.join(live.select("shingle"), "shingle", "left_semi")
-
-
-def _relabelled(labels: DataFrame, merged: DataFrame) -> DataFrame:
-    """`labels` with component a renamed to b, for (a, b) in `merged`."""
-    renamed = merged.select(F.col("a").alias("component"), "b")
-    return labels.join(renamed, "component", "left").select("doc_id", F.coalesce("b", "component").alias("component"))
-
-
-def _merge_by_representatives(
-    members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int
-) -> tuple[DataFrame, DataFrame]:
-    """Merge components through one member of each until that brings little.
-
-    Every component goes to one cell, so a cell's result renames its components
-    without conflict. Returns the labels and the members that still share a
-    shingle with another component.
-    """
-    round_no = 0
-    while True:
-        live = stored(_across(members, labels), "jaccard-live")
-        spread = F.struct(F.xxhash64("shingle", F.lit(round_no)), "shingle", F.xxhash64("doc_id", F.lit(round_no)), "doc_id")
-        sent = live.groupBy("component").agg(F.min(spread).alias("s")).select("component", "s.shingle", "s.doc_id")
-        sizes = sent.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-        cells = sent.join(sizes, "shingle").withColumn(
-            "chunk", F.pmod(F.xxhash64("component", F.lit(round_no)), F.ceil(F.col("n") / CELL))
-        ).drop("n")
-        merged = stored(_links(cells, sets, ["shingle", "chunk"], percent), "jaccard-merged")
-        gain = merged.count()
-        if gain:
-            labels = stored(_relabelled(labels, merged), "jaccard-labels")
-        left = labels.select("component").distinct().count()
-        if gain <= left // 20:
-            return labels, live if not gain else stored(_across(members, labels), "jaccard-live")
-        round_no += 1
-
-
-def _merge_exhaustively(live: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Compare all members that share a shingle across components.
-
-    A shingle's most frequent component needs no comparison with itself. Its
-    members are spread over the columns of a grid of cells; each other member
-    is in one row and in all of its columns, so it meets everyone. Shingles
-    with the same members are compared once.
-    """
-    same = live.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")
-    )
-    groups = same.groupBy("n", "who").agg(F.min("shingle").alias("shingle")).select("shingle", "n")
-    main = live.groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "component")).alias("m")
-    ).select("shingle", F.col("m.component").alias("main"), F.col("m.count").alias("n_main"))
-    grid = groups.join(main, "shingle").select(
-        "shingle", "main", F.ceil(F.col("n") / CELL).alias("columns"), F.ceil((F.col("n") - F.col("n_main")) / CELL).alias("rows")
-    )
-    placed = live.join(grid, "shingle").select(
-        "shingle", "doc_id", "component", "columns", "rows", (F.col("component") != F.col("main")).alias("other"),
-        F.pmod(F.xxhash64("doc_id"), F.col("columns")).alias("column"), F.pmod(F.xxhash64("doc_id"), F.col("rows")).alias("row"),
-    )
-    down = placed.withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)))
-    across = placed.where("other and columns > 1").withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)))
-    keys = ["shingle", "row", "column"]
-    cells = down.unionByName(across).select(*keys, "doc_id", "component").distinct()
-    merged = stored(_links(cells, sets, keys, percent), "jaccard-merged")
-    return _relabelled(labels, component_labels(merged).toDF("a", "b"))
-
-
-def _shared_only(members: DataFrame) -> DataFrame:
-    """The members of shingles that more than one set has."""
-    shared = members.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    return members.join(shared.select("shingle"), "shingle", "left_semi")
-
-
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", like: Likeness = Likeness()
 ) -> DataFrame:
@@ -321,30 +227,33 @@ def near_duplicates(
     first = stored(named.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first_id")), "jaccard-sets")
 
     members = named.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").distinct().select(
-        "doc_id", F.floor(F.log("n_shingles") / like.band).alias("band"), F.explode("rare").alias("shingle")
+        "doc_id", F.floor(F.log("n_shingles") / like.band).alias("band"), F.explode("rare").alias("bucket")
     )
-    members = stored(_shared_only(members), "jaccard-members")
+    members = stored(shared_only(members), "jaccard-members")
     # Sets in one band or neighbouring ones may be close enough in size: each is in its own band and the next.
-    members = members.select("doc_id", F.explode(F.array("band", F.col("band") + 1)).alias("band"), "shingle").select(
-        "doc_id", F.xxhash64("shingle", "band").alias("shingle")
+    members = members.select("doc_id", F.explode(F.array("band", F.col("band") + 1)).alias("band"), "bucket").select(
+        "doc_id", F.xxhash64("bucket", "band").alias("bucket")
     )
-    members = stored(_shared_only(members), "jaccard-members")
-    partners = stored(members.select("doc_id").distinct(), "jaccard-partners")
+    members = stored(shared_only(members), "jaccard-members")
+    bits = docs.sparkSession.sparkContext.broadcast(id_bits(members.select("doc_id").distinct()))
 
     def write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted(bits.value, batch.column("bit").to_numpy())))
             for t in tokens(batch.column("text"), lower=True):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[t.rows.start : t.rows.stop], pa.array([_compact(s).tobytes() for s in shingle_sets(t, like.words)], pa.binary())],
                     ["doc_id", "shingles"],
                 )
 
-    sets = stored(map_batches(rows.join(partners, "doc_id", "left_semi"), write_sets, "doc_id long, shingles binary"), "jaccard-shingles")
-    labels = partners.select("doc_id", F.col("doc_id").alias("component"))
-    labels, live = _merge_by_representatives(members, sets, labels, like.percent)
-    if not live.isEmpty():
-        labels = stored(_merge_exhaustively(live, sets, labels, like.percent), "jaccard-labels")
+    given = rows.where("doc_id is not null").withColumn("bit", id_bit(F.col("doc_id")))
+    sets = stored(map_batches(given, write_sets, "doc_id long, shingles binary"), "jaccard-shingles")
+
+    def link(cell: pa.Table) -> dict[int, int]:
+        shingles = [np.frombuffer(s.as_buffer(), np.uint32) for s in cell.column("shingles")]
+        return merged_components(cell.column("component").to_pylist(), shingles, like.percent)
 
+    labels = merged_labels(members, sets, link)
     found = first.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "name_a", "name_b", F.coalesce("component", "first_id").alias("component_id")
     )

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import bpe, exact_dedup, jaccard_join, packing, pitman_yor, quality_model, quality_rules, subwords, toxicity
+from skytrace.llm import (
+    bpe, exact_dedup, fill_in_middle, jaccard_join, packing, pitman_yor, quality_model, quality_rules, set_sketch, subwords, toxicity,
+)
 from skytrace.llm.token_files import read_token_files, write_token_files
 from skytrace.session import fresh_folder
 from skytrace.sources.tables import read_table
@@ -85,3 +87,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scores = pitman_yor.text_log_probabilities(docs, _outside_fold(7, 2))
     return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, and put together again, as digests."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def sketched_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose five-word shingles overlap by 85 % or more, found by sketches."""
+    return set_sketch.sketched_duplicates(read_table(spark, tables_dir, "documents"), like=jaccard_join.Likeness(words=5, percent=85))
