@@ -22,10 +22,12 @@ def _create(table: str, columns: list[str]) -> str:
     return f"CREATE TABLE {table} ({', '.join(columns)})"
 
 
-def table_definitions(timestamp: str = "TIMESTAMP WITH TIME ZONE") -> list[str]:
+def table_definitions(timestamp: str = "TIMESTAMP WITH TIME ZONE", long_text: str = "TEXT") -> list[str]:
     """CREATE statements: the flight history, the three aggregates, rejected_rows
     (what the tables refused, as JSON), loaded_batches (which micro-batches are in)
     and the view latest_positions, each flight's newest stored row.
+
+    `long_text` is the database's type for texts of any length, CLOB in standard SQL.
     """
     types = {name: f"VARCHAR({limit})" for name, limit in [("source", 20), *HISTORY_TEXT_LIMITS]}
     types |= {"event_time": timestamp, "latitude": _COORDINATE, "longitude": _COORDINATE}
@@ -39,7 +41,7 @@ def table_definitions(timestamp: str = "TIMESTAMP WITH TIME ZONE") -> list[str]:
             f'"window_start" {timestamp} NOT NULL', f'"window_end" {timestamp}', f'"{key}" VARCHAR({limit}) NOT NULL',
             *_MEASURES[table], f'PRIMARY KEY ("window_start", "{key}")',
         ]))
-    out.append(_create("rejected_rows", ['"table_name" VARCHAR(100)', '"reject_reason" VARCHAR(100)', '"row_json" VARCHAR(10000)']))
+    out.append(_create("rejected_rows", ['"table_name" VARCHAR(100)', '"reject_reason" VARCHAR(100)', f'"row_json" {long_text}']))
     out.append(_create("loaded_batches", ["query_id VARCHAR(200) NOT NULL", "batch_id BIGINT NOT NULL", "PRIMARY KEY (query_id, batch_id)"]))
     out.append('CREATE INDEX flight_events_latest ON flight_events ("flight_id", "event_time")')
     # A row is the newest if no other of its flight is later; a missing time counts as the latest, ties go to the last id.
