@@ -15,6 +15,7 @@ JOBS = {
     "repeated_position_reports": messages.repeated_position_reports,
     "aircraft_callsigns": messages.aircraft_callsigns,
     "feed_gaps": messages.feed_gaps,
+    "message_schema_drift": messages.message_schema_drift,
     "live_counts": windowed.live_counts_table,
     "airline_perf": windowed.airline_perf_table,
     "airline_perf_hourly": windowed.airline_perf_hourly,

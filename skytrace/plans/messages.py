@@ -16,8 +16,9 @@ from skytrace.operators.decode import (
     history_records,
     is_json_object,
 )
+from skytrace.operators.drift import schema_drift
 from skytrace.operators.latest import in_box
-from skytrace.schemas import DEFAULT_BOX, HISTORY_COLUMNS
+from skytrace.schemas import DEFAULT_BOX, HISTORY_COLUMNS, MESSAGE_FIELDS
 from skytrace.sources.log import from_offsets, read_position_log
 
 
@@ -46,6 +47,11 @@ def positions_in_box(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_
     return kept.select("log_partition", "log_offset", "source", "flight_id", "event_time", "latitude", "longitude")
 
 
+def message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types of the landed messages, with how much of each the decoder loses."""
+    return schema_drift(read_position_log(spark, tables_dir))
+
+
 def replay_from_offsets(spark: SparkSession, tables_dir: str, starts: dict | None = None) -> DataFrame:
     """History rebuilt from chosen starting offsets per log partition.
 
@@ -278,3 +284,19 @@ FEED_GAPS_SQL = f"""WITH {DECODED_LOG_CTE}, active AS (
 SELECT source, make_timestamptz((prev + 1) * 60000000) AS gap_start, make_timestamptz(m * 60000000) AS gap_end,
   m - prev - 1 AS missing_minutes
 FROM steps WHERE m - prev > 1"""
+
+_DECODED_AS = ", ".join(f"'{f}': {c} IS NULL" for f, c in zip(MESSAGE_FIELDS, HISTORY_COLUMNS))
+
+MESSAGE_SCHEMA_DRIFT_SQL = f"""WITH {DECODED_LOG_CTE}, objects AS (
+  SELECT log_partition, log_offset, decode(value) AS body, MAP {{{_DECODED_AS}}} AS missing
+  FROM decoded WHERE is_object
+), entries AS (
+  SELECT o.missing, e.key, CASE
+      WHEN e.type IN ('VARCHAR', 'BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') THEN replace(lower(e.type), 'varchar', 'string')
+      WHEN regexp_full_match(e.value::VARCHAR, '-?[0-9]+') THEN 'integer' ELSE 'number' END AS json_type
+  FROM objects o, json_each(o.body::JSON) e
+  QUALIFY row_number() OVER (PARTITION BY log_partition, log_offset, e.key ORDER BY e.id DESC) = 1
+)
+SELECT key, json_type, count(*) AS messages, bool_or(missing[key] IS NOT NULL) AS declared,
+  count(*) FILTER (WHERE json_type != 'null' AND coalesce(missing[key], true)) AS lost
+FROM entries GROUP BY key, json_type"""
