@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from skytrace.plans import live_feed, messages, phase, quality, routes, stored, streams, traffic, windowed
+from skytrace.plans import arrivals, live_feed, messages, phase, quality, routes, stored, streams, traffic, windowed
 
 JOBS = {
     "decode_position_log": messages.decode_log,
@@ -65,5 +65,6 @@ JOBS = {
     "close_approaches": traffic.close_approaches_of_log,
     "flight_legs": quality.flight_legs,
     "load_history_table": streams.load_history_table,
+    "predict_arrivals": arrivals.predict_arrivals,
     "learn_flight_phase": phase.learn_flight_phase,
 }
