@@ -12,10 +12,12 @@ sorts the last messages of a tree.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.llm.stored import stored
+from skytrace.llm.workers import importable
 
 #: Marks of the template. A text can't hold them: "<|" is written "<\\|" inside texts.
 TURN, BODY, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -39,7 +41,9 @@ def best_branches(messages: DataFrame, most: int | None = 1) -> DataFrame:
     tree, for a first message), role, text and score (null counts as 0). Of
     equal total scores the longer branch wins, then the smallest last
     message_id. message_id must be unique in its tree. Messages that answer
-    each other in a circle belong to no branch and are left out.
+    each other in a circle, or have no tree_id or message_id, belong to no
+    branch and are left out. Other columns stay, except that any named branch or
+    depth give way to the new ones.
     """
     nodes = stored(
         messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")), "chat-nodes"
@@ -77,13 +81,13 @@ def best_branches(messages: DataFrame, most: int | None = 1) -> DataFrame:
         best = best.where(F.col("branch") <= most)
     best = best.select("tree_id", "branch", "message_id", (F.col("hops") - 1).cast("int").alias("depth"))
     # Collect each branch: with jumps of 2**k, 2**(k-1), ... 1 from all members found so far.
-    branch = best
+    branch = stored(best, "chat-branch")
     for k in range(len(jumps) - 1, -1, -1):
         higher = branch.join(jumps[k], ["tree_id", "message_id"]).where("up is not null").select(
             "tree_id", "branch", F.col("up").alias("message_id"), (F.col("depth") - 2**k).cast("int").alias("depth")
         )
-        branch = branch.unionByName(higher)
-    return stored(branch, "chat-branch").join(messages, ["tree_id", "message_id"])
+        branch = stored(branch.unionByName(higher), "chat-branch")
+    return branch.join(messages.drop("branch", "depth"), ["tree_id", "message_id"])
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -99,19 +103,15 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         escaped(F.coalesce("text", F.lit(""))).alias("body"),
         F.coalesce(F.col("role") == trained_role, F.lit(False)).alias("trained"),
     )
-    rows = turn.groupBy("tree_id", "branch").agg(F.array_sort(F.collect_list(F.struct("depth", "head", "body", "trained"))).alias("t"))
-    lengths = F.transform("t", lambda t: F.length(t["head"]) + F.length(t["body"]) + len(END))
-    rows = rows.withColumn("starts", F.aggregate(
-        lengths, F.array(F.lit(0)), lambda starts, n: F.concat(starts, F.array(F.element_at(starts, -1) + n))
-    ))
-    spans = F.transform("t", lambda t, k: F.struct(
-        (F.get("starts", k) + F.length(t["head"])).alias("start"), F.length(t["body"]).alias("length"), t["trained"].alias("trained")
-    ))
-    return rows.select(
-        "tree_id", "branch",
-        F.array_join(F.transform("t", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "").alias("formatted"),
-        F.transform(F.filter(spans, lambda s: s["trained"]), lambda s: F.struct(s["start"], s["length"])).alias("loss_spans"),
+    before = Window.partitionBy("tree_id", "branch").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    whole = F.length("head") + F.length("body") + len(END)
+    placed = turn.withColumn("start", F.coalesce(F.sum(whole).over(before), F.lit(0)) + F.length("head"))
+    span = F.struct(F.col("start"), F.length("body").alias("length"))
+    written = F.struct("depth", F.concat("head", "body", F.lit(END)).alias("written"))
+    rows = placed.groupBy("tree_id", "branch").agg(
+        F.array_sort(F.collect_list(written)).alias("t"), F.array_sort(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans")
     )
+    return rows.select("tree_id", "branch", F.array_join(F.col("t.written"), "").alias("formatted"), "loss_spans")
 
 
 def parsed_turns(formatted: Column) -> Column:
@@ -123,9 +123,20 @@ def parsed_turns(formatted: Column) -> Column:
     ))
 
 
+def _cut_out(formatted: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
+    return pd.Series([
+        [text[a : a + n] for a, n in zip(own, sizes)] for text, own, sizes in zip(formatted, starts, lengths)
+    ], dtype=object)
+
+
 def trained_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss spans, in order, as it was before formatting."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescaped(F.substring(formatted, s["start"] + 1, s["length"]))), "")
+    """All text under the loss spans, in order, as it was before formatting.
+
+    The spans are cut out in Python, where a place in a text is found without
+    counting its characters from the start, which Spark does for each span.
+    """
+    cut = F.pandas_udf(_cut_out, "array<string>")(formatted, loss_spans["start"], loss_spans["length"])
+    return F.array_join(F.transform(cut, unescaped), "")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
@@ -133,7 +144,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     `conversations` has tree_id, formatted and loss_spans.
     """
-    turns = conversations.select("tree_id", "formatted", "loss_spans", parsed_turns(F.col("formatted")).alias("turns"))
+    turns = importable(conversations).select("tree_id", "formatted", "loss_spans", parsed_turns(F.col("formatted")).alias("turns"))
     learnt = turns.withColumn("learnt", trained_text(F.col("formatted"), F.col("loss_spans")))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return learnt.select(
