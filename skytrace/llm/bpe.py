@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -248,12 +249,16 @@ def _encoded(docs, ranks, split_pattern, id_col, text_col, columns_of, fields, d
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value, split_pattern)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                rows = [columns_of(codec.encode(text.as_py() or ""), codec) for text in part.column(1)]
-                columns = [pa.array([row[k] for row in rows], kind) for k, (_, kind) in enumerate(fields)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", *(name for name, _ in fields)])
+        gc.disable()  # the caches hold millions of objects and no cycles; searching them for some takes a fifth of the time
+        try:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 256):
+                    part = batch.slice(at, 256)
+                    rows = [columns_of(codec.encode(text.as_py() or ""), codec) for text in part.column(1)]
+                    columns = [pa.array([row[k] for row in rows], kind) for k, (_, kind) in enumerate(fields)]
+                    yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", *(name for name, _ in fields)])
+        finally:
+            gc.enable()
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return map_batches(rows, encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {ddl}")

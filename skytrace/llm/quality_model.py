@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skytrace.llm.labelled import training_sample
 from skytrace.llm.words import LETTERS_DIGITS_MARKS, Tokens, mixed, tokens
-from skytrace.llm.workers import map_batches
+from skytrace.llm.workers import importable, map_batches
 
 SLOTS = 1 << 18
 #: Labelled documents to fit on at most; more do not change the result noticeably.
@@ -152,6 +152,20 @@ def quality_scores(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
     return map_batches(rows, score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def keep_good_texts(docs: DataFrame, weights: np.ndarray, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """`docs` without the rows that score below `least`; all columns stay as they are.
+
+    Each row is judged where it lies, by its text alone, so nothing is shuffled.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(np.asarray(weights, "<f4"))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(text_scores(texts, model.value))
+
+    return importable(docs).where(score(F.col(text_col)) >= least)
+
+
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, usable: Column, label: str = "quality", max_rows: int = MAX_TRAINING_ROWS
 ) -> np.ndarray:

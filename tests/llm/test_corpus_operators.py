@@ -173,6 +173,8 @@ def test_classifiers_on_held_out_labels(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     odd = F.col("doc_id") % 2 == 1
     weights = quality_model.fit_quality_model(docs, labels, odd)
+    scores = quality_model.quality_scores(docs, weights)
+    assert quality_model.keep_good_texts(docs, weights).count() == scores.where("score >= 0.5").count()
     model = toxicity.fit_toxicity_model(docs, labels, odd)
     for scores, label, least in ((quality_model.quality_scores(docs, weights), "quality", 0.95), (toxicity.toxicity_scores(docs, model), "toxic", 0.88)):
         right = (F.col("score") >= 0.5) == (F.col(label) == 1)
