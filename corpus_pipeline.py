@@ -21,8 +21,7 @@ def keep_well_written(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents that the quality classifier gives less than 0.5."""
     labels = read_table(spark, tables_dir, "labels")
     weights = quality_model.fit_quality_model(docs, labels, F.lit(True))
-    poor = quality_model.quality_scores(docs, weights).where("score < 0.5").select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    return quality_model.keep_good_texts(docs, weights)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
