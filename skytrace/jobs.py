@@ -26,6 +26,7 @@ JOBS = {
     "approx_speed_quantiles": windowed.approx_speed_quantiles,
     "busiest_origin_airports": windowed.busiest_origin_airports,
     "window_late_corrections": windowed.window_late_corrections,
+    "traffic_rollups": windowed.traffic_rollups,
     "country_traffic": windowed.country_traffic,
     "latest_positions": stored.latest_positions,
     "ordered_latest_positions": stored.ordered_latest_positions,
