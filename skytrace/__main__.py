@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     pipe.add_argument("--brokers")
     pipe.add_argument("--topic", default="positions")
     pipe.add_argument("--starting-offsets", default="latest", help="earliest, latest or JSON {partition: offset}")
+    pipe.add_argument("--partitions", type=int, default=3, help="partitions of the topic")
     pipe.add_argument("--landed-log", help="read Parquet files landed from the topic instead of Kafka")
     pipe.add_argument("--output-dir")
     pipe.add_argument("--checkpoint-dir", required=True)
@@ -55,6 +56,13 @@ def main(argv: list[str] | None = None) -> None:
     pipe.add_argument("--jdbc-url")
     pipe.add_argument("--jdbc-properties", default="{}", help="JSON object of JDBC connection properties")
     pipe.add_argument("--jdbc-connect", help="module:function returning a DB-API connection (default: Spark's JDBC driver)")
+
+    publish = sub.add_parser("publish", help="send the positions of landed live-feed documents to the topic")
+    publish.add_argument("documents", help="folder of text files, one document per line")
+    publish.add_argument("--brokers", required=True)
+    publish.add_argument("--topic", default="positions")
+    publish.add_argument("--checkpoint-dir", required=True, help="remembers which files are published")
+    publish.add_argument("--trigger", help="interval, e.g. '10 seconds'; without it, publish what has landed and end")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -77,6 +85,16 @@ def main(argv: list[str] | None = None) -> None:
         df.write.mode("errorifexists").format(args.format).save(args.output)
         return
 
+    if args.command == "publish":
+        from skytrace.operators.encode import encode_messages
+        from skytrace.operators.snapshots import ingest_snapshots
+        from skytrace.sinks.kafka import kafka_publish_stream
+        from skytrace.sources.snapshots import snapshot_files_source
+
+        messages = encode_messages(ingest_snapshots(snapshot_files_source(spark, args.documents, streaming=True)))
+        kafka_publish_stream(messages, args.brokers, args.topic, args.checkpoint_dir, args.trigger).awaitTermination()
+        return
+
     from skytrace.sinks.fanout import Sinks
     from skytrace.sources.log import kafka_source, position_log_stream
     from skytrace.streaming.jobs import await_all, decoded_stream, run_pipeline, start_latest_positions
@@ -97,7 +115,7 @@ def main(argv: list[str] | None = None) -> None:
         offsets = args.starting_offsets
         if offsets not in ("earliest", "latest"):
             offsets = {int(k): int(v) for k, v in json.loads(offsets).items()}
-        log, dedupe, starts = kafka_source(spark, args.brokers, args.topic, offsets), False, None
+        log, dedupe, starts = kafka_source(spark, args.brokers, args.topic, offsets, partitions=args.partitions), False, None
     queries = run_pipeline(
         log, sinks, args.checkpoint_dir, trigger=args.trigger, deduplicate=dedupe,
         dedup_horizon=args.dedup_horizon, starts=starts, output_mode=args.output_mode,

@@ -12,13 +12,17 @@ def kafka_publish(messages: DataFrame, brokers: str, topic: str) -> None:
     ).save()
 
 
-def kafka_publish_stream(messages: DataFrame, brokers: str, topic: str, checkpoint: str):
-    """Publish a stream of messages; returns the StreamingQuery."""
+def kafka_publish_stream(messages: DataFrame, brokers: str, topic: str, checkpoint: str, trigger: str | None = None):
+    """Publish a stream of messages; returns the StreamingQuery.
+
+    Without a `trigger` interval it publishes what has landed and ends.
+    """
     return (
         messages.select("value")
         .writeStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
+        .trigger(**({"processingTime": trigger} if trigger else {"availableNow": True}))
         .start()
     )

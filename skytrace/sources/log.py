@@ -6,6 +6,8 @@ either: log_partition int, log_offset bigint, log_time timestamp, value binary.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,25 +54,33 @@ def as_stream_path(path: str) -> str:
     return path
 
 
+#: What the Kafka connector takes for a partition's first offset.
+_FIRST = -2
+
+
 def kafka_source(
     spark: SparkSession,
     brokers: str,
     topic: str,
-    starting_offsets: str | dict = "latest",
+    starting_offsets: str | dict | None = None,
     streaming: bool = True,
+    partitions: int = 3,
 ) -> DataFrame:
-    """Subscribe to the position topic.
+    """Subscribe to the position topic, or read what it holds now.
 
-    `starting_offsets` is 'earliest', 'latest' or a mapping
-    {partition: offset}; it applies only when the query has no checkpoint yet.
-    Needs the spark-sql-kafka connector on the classpath.
+    `starting_offsets` is 'earliest', 'latest' or a mapping {partition: offset},
+    by default 'latest' for a stream and 'earliest' for a table; a stream that
+    has a checkpoint goes on from there instead. The connector wants every one
+    of the topic's `partitions` named, so those missing from a mapping start at
+    their first offset. Needs the spark-sql-kafka connector on the classpath.
     """
-    import json
-
     if isinstance(starting_offsets, dict):
-        starting = json.dumps({topic: {str(p): int(o) for p, o in starting_offsets.items()}})
+        named = {int(p): int(o) for p, o in starting_offsets.items()}
+        starting = json.dumps({topic: {str(p): named.get(p, _FIRST) for p in sorted({*named, *range(partitions)})}})
     else:
-        starting = starting_offsets
+        starting = starting_offsets or ("latest" if streaming else "earliest")
+        if starting == "latest" and not streaming:
+            raise ValueError("a table of the topic can't start at its latest offset")
     reader = spark.readStream if streaming else spark.read
     raw = (
         reader.format("kafka")
