@@ -62,6 +62,9 @@ JOBS = {
     "flight_path_length": quality.flight_path_length,
     "audit_history_load": quality.audit_history_load,
     "aircraft_tracks": traffic.aircraft_tracks,
+    "airspace_load": traffic.airspace_load_of_log,
+    "airport_movements": traffic.airport_movements,
+    "single_movements": traffic.single_movements,
     "close_encounters": traffic.close_encounters,
     "close_approaches": traffic.close_approaches_of_log,
     "flight_legs": quality.flight_legs,
