@@ -12,6 +12,8 @@ sorts the last messages of a tree.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,38 +58,42 @@ def best_branches(messages: DataFrame, most: int | None = 1) -> DataFrame:
                       F.lit(1).alias("hops"), F.col("score").alias("total")),
         "chat-climb",
     )
-    jumps = [climb.select("tree_id", "message_id", "up")]
-    rounds, limit = 0, max(1, nodes.count()).bit_length() + 1
-    while rounds < limit and not climb.where("up is not null").isEmpty():
+    # Trees leave the search when all their messages have reached the first one, so
+    # a long thread costs the short ones no further rounds.
+    found, jumps, limit = [], [climb], max(1, nodes.count()).bit_length() + 1
+    while len(jumps) <= limit:
+        trees = climb.where("up is not null").select("tree_id").distinct()
+        if trees.isEmpty():
+            break
+        found.append(climb.join(trees, "tree_id", "left_anti"))
+        climb = climb.join(trees, "tree_id", "left_semi")
         above = climb.select(
             "tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("hops").alias("more"), F.col("total").alias("rest")
         )
-        climb = stored(
-            climb.join(above, ["tree_id", "up"], "left").select(
-                "tree_id", "message_id", F.col("next").alias("up"),
-                (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
-                (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"),
-            ),
-            "chat-climb",
+        higher = climb.where("up is not null").join(above, ["tree_id", "up"], "left").select(
+            "tree_id", "message_id", F.col("next").alias("up"),
+            (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
+            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"),
         )
-        jumps.append(climb.select("tree_id", "message_id", "up"))
-        rounds += 1
+        climb = stored(climb.where("up is null").unionByName(higher), "chat-climb")
+        jumps.append(climb)
+    paths = reduce(DataFrame.unionByName, found, climb)
 
     answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).where("message_id is not null").distinct()
-    leaves = climb.where("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
+    leaves = paths.where("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
     order = Window.partitionBy("tree_id").orderBy((-F.col("total")).asc(), (-F.col("hops")).asc(), "message_id")
     best = leaves.withColumn("branch", F.row_number().over(order))
     if most is not None:
         best = best.where(F.col("branch") <= most)
     best = best.select("tree_id", "branch", "message_id", (F.col("hops") - 1).cast("int").alias("depth"))
     # Collect each branch: with jumps of 2**k, 2**(k-1), ... 1 from all members found so far.
-    branch = stored(best, "chat-branch")
+    members = [stored(best, "chat-branch")]
     for k in range(len(jumps) - 1, -1, -1):
-        higher = branch.join(jumps[k], ["tree_id", "message_id"]).where("up is not null").select(
+        jump = jumps[k].where("up is not null").select("tree_id", "message_id", "up")
+        members.append(stored(reduce(DataFrame.unionByName, members).join(jump, ["tree_id", "message_id"]).select(
             "tree_id", "branch", F.col("up").alias("message_id"), (F.col("depth") - 2**k).cast("int").alias("depth")
-        )
-        branch = stored(branch.unionByName(higher), "chat-branch")
-    return branch.join(messages.drop("branch", "depth"), ["tree_id", "message_id"])
+        ), "chat-branch"))
+    return reduce(DataFrame.unionByName, members).join(messages.drop("branch", "depth"), ["tree_id", "message_id"])
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:

@@ -105,10 +105,3 @@ def tokens(texts: pa.Array, classes: np.ndarray = SPACE_ONLY, lower: bool = Fals
         inside = kind[at[:-1]] > 0
         starts, ends = at[:-1][inside], at[1:][inside]
         yield Tokens(rows, data, starts, ends, np.searchsorted(starts, offsets))
-
-
-def crc32_mod(id_column, modulus: int):
-    """crc32 of the id as text, modulo `modulus`: the remainder that names a row's fold."""
-    from pyspark.sql import functions as F
-
-    return F.crc32(id_column.cast("string").cast("binary")) % modulus
