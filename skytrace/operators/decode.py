@@ -80,8 +80,8 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
     Copies of a record are identical rows, so a plain distinct over the
     record's identity and the columns in use is the same as keeping one row
-    per (log_partition, log_offset). It runs as a hash aggregate; streams use
-    the stateful dropDuplicates on the identity instead.
+    per (log_partition, log_offset). It runs as a hash aggregate; streams
+    remember the offsets they have seen instead.
     """
     return df.distinct()
 
