@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 #: Keeps the state of streams on the executors' disks instead of in the JVM's memory.
@@ -67,3 +67,17 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def importable(df: DataFrame) -> DataFrame:
+    """`df`, after making sure that Python workers can import this package.
+
+    Where it is not installed, they look in the folder that this process has it
+    from. Functions that run in tasks need this before they are applied.
+    """
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = df.sparkSession.sparkContext.environment
+    path = environment.get("PYTHONPATH", "")
+    if folder not in path.split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, (path, folder)))
+    return df
