@@ -1,26 +1,12 @@
-"""Python functions on Arrow data inside Spark's tasks.
-
-The functions live in this package, so the Python workers must be able to
-import it. Where it is not installed, they look in the folder that this
-process has it from.
-"""
+"""Python functions on Arrow data inside Spark's tasks."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-
-def importable(df: DataFrame) -> DataFrame:
-    environment = df.sparkSession.sparkContext.environment
-    path = environment.get("PYTHONPATH", "")
-    if _FOLDER not in path.split(os.pathsep):
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, (path, _FOLDER)))
-    return df
+from skytrace.session import importable
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
