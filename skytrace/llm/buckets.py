@@ -12,7 +12,9 @@ so no link is lost.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,18 +31,37 @@ CELL = 512
 Link = Callable[[pa.Table], dict[int, int]]
 
 
+class Screen(NamedTuple):
+    """A first look at a cell by short descriptions, so that long ones go only where they can matter."""
+
+    described: DataFrame  # a row for each doc_id
+    hopeful: Callable[[pa.Table], np.ndarray]  # which documents of a cell may be linked with another component
+
+
 def shared_only(members: DataFrame) -> DataFrame:
     """The members of buckets that hold more than one document."""
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
     return members.join(shared.select("bucket"), "bucket", "left_semi")
 
 
-def _links(cells: DataFrame, described: DataFrame, keys: list[str], link: Link) -> DataFrame:
+def _screened(cells: DataFrame, keys: list[str], screen: Screen) -> DataFrame:
+    """The rows of `cells` that may have a link to another component in their cell."""
+    columns, hopeful = [*keys, "doc_id", "component"], screen.hopeful
+
+    def sift(table: pa.Table) -> pa.Table:
+        return table.filter(pa.array(hopeful(table))).select(columns)
+
+    return map_groups(cells.join(screen.described, "doc_id"), keys, sift, ", ".join(f"{c} long" for c in columns))
+
+
+def _links(cells: DataFrame, described: DataFrame, keys: list[str], link: Link, screen: Screen | None) -> DataFrame:
     """(a, b): component a is linked with component b, from the documents that meet in each cell."""
     def compare(table: pa.Table) -> pa.Table:
         merged = link(table.sort_by("doc_id"))
         return pa.table({"a": pa.array(list(merged), pa.int64()), "b": pa.array(list(merged.values()), pa.int64())})
 
+    if screen:
+        cells = stored(_screened(cells, keys, screen), "buckets-screened")
     return map_groups(cells.join(described, "doc_id"), keys, compare, "a long, b long")
 
 
@@ -58,7 +79,7 @@ def _relabelled(labels: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _merge_by_representatives(
-    members: DataFrame, described: DataFrame, labels: DataFrame, link: Link
+    members: DataFrame, described: DataFrame, labels: DataFrame, link: Link, screen: Screen | None
 ) -> tuple[DataFrame, DataFrame]:
     """Merge components through one member of each until that brings little.
 
@@ -75,7 +96,7 @@ def _merge_by_representatives(
         cells = sent.join(sizes, "bucket").withColumn(
             "chunk", F.pmod(F.xxhash64("component", F.lit(round_no)), F.ceil(F.col("n") / CELL))
         ).drop("n")
-        merged = stored(_links(cells, described, ["bucket", "chunk"], link), "buckets-merged")
+        merged = stored(_links(cells, described, ["bucket", "chunk"], link, screen), "buckets-merged")
         gain = merged.count()
         if gain:
             labels = stored(_relabelled(labels, merged), "buckets-labels")
@@ -85,7 +106,9 @@ def _merge_by_representatives(
         round_no += 1
 
 
-def _merge_exhaustively(live: DataFrame, described: DataFrame, labels: DataFrame, link: Link) -> DataFrame:
+def _merge_exhaustively(
+    live: DataFrame, described: DataFrame, labels: DataFrame, link: Link, screen: Screen | None
+) -> DataFrame:
     """Compare all members that share a bucket across components.
 
     A bucket's most frequent component needs no comparison with itself. Its
@@ -111,18 +134,19 @@ def _merge_exhaustively(live: DataFrame, described: DataFrame, labels: DataFrame
     across = placed.where("other and columns > 1").withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)))
     keys = ["bucket", "row", "column"]
     cells = down.unionByName(across).select(*keys, "doc_id", "component").distinct()
-    merged = stored(_links(cells, described, keys, link), "buckets-merged")
+    merged = stored(_links(cells, described, keys, link, screen), "buckets-merged")
     return _relabelled(labels, component_labels(merged).toDF("a", "b"))
 
 
-def merged_labels(members: DataFrame, described: DataFrame, link: Link) -> DataFrame:
+def merged_labels(members: DataFrame, described: DataFrame, link: Link, screen: Screen | None = None) -> DataFrame:
     """doc_id and component of every member, where links connect the members of a component.
 
     `members` says which doc_id is in which bucket; `described` has a row for
     each doc_id with what `link` needs to compare it. Both are read several times.
+    With a `screen`, only documents that pass it are compared.
     """
     labels = stored(members.select("doc_id").distinct().withColumn("component", F.col("doc_id")), "buckets-labels")
-    labels, live = _merge_by_representatives(members, described, labels, link)
+    labels, live = _merge_by_representatives(members, described, labels, link, screen)
     if not live.isEmpty():
-        labels = stored(_merge_exhaustively(live, described, labels, link), "buckets-labels")
+        labels = stored(_merge_exhaustively(live, described, labels, link, screen), "buckets-labels")
     return labels

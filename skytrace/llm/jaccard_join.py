@@ -9,11 +9,12 @@ components.
    from a sketch of fixed size that counts every shingle of the corpus. Shingles
    that no two sets of similar size have among their rarest drop out, and with
    them most documents.
-3. Sets that share such a shingle meet in cells of bounded size. A cell builds a
-   signature tree: leaves are bitmaps of shingles, inner nodes hold the bitmaps
-   of their children combined by OR and the range of their sizes. Traversing the
-   tree against itself prunes pairs of nodes whose largest possible overlap is
-   too small; the pairs of leaves that remain are compared exactly.
+3. Sets that share such a shingle meet in cells of bounded size. First only their
+   signatures go there, bitmaps of a few bits per shingle. A cell builds a tree of
+   them: inner nodes hold the bitmaps of their children combined by OR and the range
+   of their sizes. Traversing the tree against itself prunes pairs of nodes whose
+   largest possible overlap is too small. Only sets that are left with a possible
+   partner are sent to the cell whole, and compared exactly.
 4. Cells are dealt out by `buckets`, which merges large groups of near copies
    first and then lets every pair meet that could still link two components.
 """
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.llm.buckets import merged_labels, shared_only
+from skytrace.llm.buckets import Screen, merged_labels, shared_only
 from skytrace.llm.id_filter import id_bit, id_bits, wanted
 from skytrace.llm.stored import stored
 from skytrace.llm.words import Tokens, mixed, tokens
@@ -70,13 +71,12 @@ def shingle_sets(t: Tokens, size: int) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
-def _compact(own: np.ndarray) -> np.ndarray:
-    """A set as it travels to the cells: half of each hash.
-
-    Two different shingles of a pair of documents are taken for equal once in
-    thousands of pairs, and that matters only for overlaps on the very boundary.
-    """
-    return np.unique((own >> np.uint64(32)).astype(np.uint32))
+def signature(own: np.ndarray) -> np.ndarray:
+    """A bitmap, as 64-bit words, in which each hash of a set marks a place: two to four places a hash, at most 65,536."""
+    places = 1 << int(np.clip((2 * len(own)).bit_length(), 6, 16))
+    marked = np.zeros(places, np.uint8)
+    marked[(own % np.uint64(places)).astype(np.int64)] = 1
+    return np.packbits(marked, bitorder="little").view(np.uint64)
 
 
 def _documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -141,17 +141,12 @@ def rare_shingles(docs: DataFrame, counts: np.ndarray, like: Likeness) -> DataFr
 
 
 class SignatureTree:
-    """Bitmaps of shingle sets under nodes that combine them."""
+    """Signatures of shingle sets under nodes that combine them."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
+    def __init__(self, signatures: list[np.ndarray], sizes: np.ndarray, percent: int):
         self.percent = percent
-        self.sets = sets
-        sizes = np.array([len(s) for s in sets])
-        bits = 1 << int(np.clip(np.ceil(np.log2(4 * sizes.max())), 8, 16))
-        leaves = np.zeros((len(sets), bits // 64), np.uint64)
-        for leaf, own in zip(leaves, sets):
-            place = own.astype(np.uint64) % np.uint64(bits)
-            np.bitwise_or.at(leaf, (place // np.uint64(64)).astype(np.int64), np.uint64(1) << (place % np.uint64(64)))
+        width = min(map(len, signatures))  # longer bitmaps are folded to the shortest
+        leaves = np.stack([np.bitwise_or.reduce(s.reshape(-1, width), axis=0) for s in signatures])
         # Of a level: bitmaps, smallest and largest size, and most shingles that share a bit with another.
         hidden = sizes - np.bitwise_count(leaves).sum(1)
         self.levels = [(leaves, sizes, sizes, hidden)]
@@ -185,13 +180,27 @@ class SignatureTree:
             a, b = x[real], y[real]
             fits = self._may_link(level, a, b)
             a, b = a[fits], b[fits]
-        return (a, b) if len(self.sets) > 1 else (a[:0], b[:0])
+        return (a, b) if len(self.levels) > 1 else (a[:0], b[:0])
+
+
+def possible_pairs(signatures: list[np.ndarray], sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets that may be linked, by their signatures and sizes."""
+    order = np.lexsort(([int(s[0]) for s in signatures], sizes))  # similar sets side by side
+    a, b = SignatureTree([signatures[k] for k in order], sizes[order], percent).pairs()
+    return order[a], order[b]
+
+
+def with_possible_partner(components: np.ndarray, signatures: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be linked with one of another component."""
+    a, b = possible_pairs(signatures, sizes, percent)
+    apart = components[a] != components[b]
+    found = np.zeros(len(sizes), bool)
+    found[a[apart]] = found[b[apart]] = True
+    return found
 
 
 def merged_components(components: list[int], sets: list[np.ndarray], percent: int) -> dict[int, int]:
     """For the components that links between the sets merge, the smallest of those they end up with."""
-    order = sorted(range(len(sets)), key=lambda k: (len(sets[k]), int(sets[k][0])))
-    sets, components = [sets[k] for k in order], [components[k] for k in order]
     root = {c: c for c in components}
 
     def find(c: int) -> int:
@@ -199,11 +208,12 @@ def merged_components(components: list[int], sets: list[np.ndarray], percent: in
             root[c] = c = root[root[c]]
         return c
 
-    for a, b in zip(*(side.tolist() for side in SignatureTree(sets, percent).pairs())):
+    pairs = possible_pairs([signature(s) for s in sets], np.array([len(s) for s in sets]), percent)
+    for a, b in zip(*(side.tolist() for side in pairs)):
         x, y = find(components[a]), find(components[b])
         if x == y:
             continue
-        small, large = sets[a], sets[b]
+        small, large = sorted((sets[a], sets[b]), key=len)
         at = np.searchsorted(large, small)
         common = int((large[np.minimum(at, len(large) - 1)] == small).sum())
         if 100 * common >= percent * (len(small) + len(large) - common):
@@ -241,19 +251,26 @@ def near_duplicates(
         for batch in batches:
             batch = batch.filter(pa.array(wanted(bits.value, batch.column("bit").to_numpy())))
             for t in tokens(batch.column("text"), lower=True):
+                own = list(shingle_sets(t, like.words))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[t.rows.start : t.rows.stop], pa.array([_compact(s).tobytes() for s in shingle_sets(t, like.words)], pa.binary())],
-                    ["doc_id", "shingles"],
+                    [batch.column("doc_id")[t.rows.start : t.rows.stop], pa.array([len(s) for s in own], pa.int64()),
+                     pa.array([signature(s).tobytes() for s in own], pa.binary()), pa.array([s.tobytes() for s in own], pa.binary())],
+                    ["doc_id", "size", "signature", "shingles"],
                 )
 
     given = rows.where("doc_id is not null").withColumn("bit", id_bit(F.col("doc_id")))
-    sets = stored(map_batches(given, write_sets, "doc_id long, shingles binary"), "jaccard-shingles")
+    sets = stored(map_batches(given, write_sets, "doc_id long, size long, signature binary, shingles binary"), "jaccard-shingles")
+
+    def hopeful(cell: pa.Table) -> np.ndarray:
+        signatures = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell.column("signature")]
+        return with_possible_partner(cell.column("component").to_numpy(), signatures, cell.column("size").to_numpy(), like.percent)
 
     def link(cell: pa.Table) -> dict[int, int]:
-        shingles = [np.frombuffer(s.as_buffer(), np.uint32) for s in cell.column("shingles")]
+        shingles = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell.column("shingles")]
         return merged_components(cell.column("component").to_pylist(), shingles, like.percent)
 
-    labels = merged_labels(members, sets, link)
+    screen = Screen(sets.select("doc_id", "size", "signature"), hopeful)
+    labels = merged_labels(members, sets.select("doc_id", "shingles"), link, screen)
     found = first.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "name_a", "name_b", F.coalesce("component", "first_id").alias("component_id")
     )
