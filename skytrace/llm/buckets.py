@@ -54,6 +54,13 @@ def _screened(cells: DataFrame, keys: list[str], screen: Screen) -> DataFrame:
     return map_groups(cells.join(screen.described, "doc_id"), keys, sift, ", ".join(f"{c} long" for c in columns))
 
 
+def _different_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """`cells` without those that hold the same documents as another: similar ones share many buckets."""
+    same = cells.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
+    once = same.groupBy("n", "who").agg(F.min(F.struct(*keys)).alias("cell")).select("cell.*")
+    return cells.join(once, keys, "left_semi")
+
+
 def _links(cells: DataFrame, described: DataFrame, keys: list[str], link: Link, screen: Screen | None) -> DataFrame:
     """(a, b): component a is linked with component b, from the documents that meet in each cell."""
     def compare(table: pa.Table) -> pa.Table:
@@ -61,7 +68,7 @@ def _links(cells: DataFrame, described: DataFrame, keys: list[str], link: Link,
         return pa.table({"a": pa.array(list(merged), pa.int64()), "b": pa.array(list(merged.values()), pa.int64())})
 
     if screen:
-        cells = stored(_screened(cells, keys, screen), "buckets-screened")
+        cells = _different_cells(stored(_screened(cells, keys, screen), "buckets-screened"), keys)
     return map_groups(cells.join(described, "doc_id"), keys, compare, "a long, b long")
 
 

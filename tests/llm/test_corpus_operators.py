@@ -98,6 +98,23 @@ def test_near_duplicates(spark, docs, size, percent):
     assert 8 < len(set(label[len(TEXTS) :])) < 150
 
 
+def test_signatures_pass_every_linked_set():
+    rng = np.random.default_rng(11)
+    sets = [np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64)) for n in (1, 2, 7, 60, 64, 300, 5000, 40_000)]
+    for own in sets[:8]:  # copies that lack some of the members, on both sides of the limit
+        sets += [own[rng.random(len(own)) < share] for share in (0.95, 0.86, 0.8, 0.4)]
+    sets = [s for s in sets if len(s)]
+    linked = {
+        k for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) for k in (a, b)
+        if 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y))
+    }
+    sizes = np.array([len(s) for s in sets])
+    signatures = [jaccard_join.signature(s) for s in sets]
+    passed = jaccard_join.with_possible_partner(np.arange(len(sets)), signatures, sizes, 80)
+    assert linked <= set(np.flatnonzero(passed)) and not passed.all()
+    assert not jaccard_join.with_possible_partner(np.zeros(len(sets), int), signatures, sizes, 80).any()
+
+
 def test_packing_is_gapless_and_tight(spark):
     lengths = np.random.default_rng(5).integers(1, 2049, 3000)
     rows = spark.createDataFrame([(k, 0, 0, int(n), k) for k, n in enumerate(lengths)], "doc_id long, piece int, start long, length long, ids_crc32 long")
