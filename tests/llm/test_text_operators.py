@@ -40,6 +40,14 @@ def test_wavelet_ranks():
     assert (found == np.flatnonzero(symbols & 1)[:200]).all()
 
 
+def test_a_cut_at_the_end_of_the_last_text_is_found():
+    data, offsets = np.full(127, ord("a"), np.uint8), np.array([0, 100, 127])
+    n, cuts, places = fill_in_middle.unit_cuts(data, offsets, np.array([[7, 60], [27, 3]]), fill_in_middle.CHARACTER)
+    assert n.tolist() == [100, 27]
+    assert cuts.tolist() == [[7, 60], [3, 27]]
+    assert places.tolist() == [[7, 60], [103, 127]]
+
+
 @pytest.mark.parametrize("unit", ["character", "word", "line"])
 def test_fill_in_middle(docs, unit):
     made = fill_in_middle.fill_in_middle(docs, unit=unit)
