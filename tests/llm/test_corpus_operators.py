@@ -5,6 +5,7 @@ All texts, labels and conversations here are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import re
@@ -16,8 +17,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytrace.llm import bpe, chat, exact_dedup, jaccard_join, packing, pitman_yor, quality_model, quality_rules, rans, subwords, toxicity
+from skytrace.llm.stored import stored
 from skytrace.llm.token_files import read_token_files, write_token_files
-from skytrace.session import fresh_folder
+from skytrace.session import fresh_folder, shared_root
 
 WORDS = "the of and river stone light green morning over under seven letters walk open door quiet".split()
 
@@ -77,6 +79,24 @@ def edited_copies(n: int) -> list[str]:
     return [" ".join(own) for own in texts]
 
 
+def test_used_up_intermediates_leave_the_disk(spark, docs):
+    def shuffles():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {b for b in blocks.mkString(" ").split() if b.startswith("shuffle_")}
+
+    def tables():
+        return set(glob.glob(os.path.join(shared_root(spark), "*", "*", "_SUCCESS")))
+
+    files = shuffles()
+    stored(docs.repartition("source"), "test")
+    assert shuffles() <= files
+    folders = tables()
+    found = jaccard_join.near_duplicates(docs)
+    kept = {path.split(os.sep)[-3] for path in tables() - folders}
+    assert kept <= {"jaccard-named", "jaccard-sets", "buckets-labels", "components-edges"}
+    assert found.count() == docs.count()
+
+
 @pytest.mark.parametrize("size, percent", [(5, 80), (4, 85)])
 def test_near_duplicates(spark, docs, size, percent):
     def shingles(text):
