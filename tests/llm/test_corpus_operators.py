@@ -16,7 +16,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skytrace.llm import bpe, chat, exact_dedup, jaccard_join, packing, pitman_yor, quality_model, quality_rules, rans, subwords, toxicity
+from skytrace.llm import (
+    bpe, buckets, chat, exact_dedup, jaccard_join, packing, pitman_yor, quality_model, quality_rules, rans, subwords, toxicity,
+)
 from skytrace.llm.stored import stored
 from skytrace.llm.token_files import read_token_files, write_token_files
 from skytrace.session import fresh_folder, shared_root
@@ -97,6 +99,14 @@ def test_used_up_intermediates_leave_the_disk(spark, docs):
     assert found.count() == docs.count()
 
 
+def test_shared_buckets_are_found_in_one_shuffle(spark):
+    members = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 9), (3, 9)], "doc_id long, bucket long")
+    shared = buckets.shared_only(members)
+    assert sorted(map(tuple, shared.collect())) == [(1, 7), (2, 7)]
+    plan = shared._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize("size, percent", [(5, 80), (4, 85)])
 def test_near_duplicates(spark, docs, size, percent):
     def shingles(text):
