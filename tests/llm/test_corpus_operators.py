@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import glob
 import hashlib
+import math
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -216,6 +218,36 @@ def test_language_model_tells_each_preceding_word_apart(spark):
     assert scores[3000] - scores[3001] > 2
 
 
+def test_language_model_counts(docs):
+    tokens = {k: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None] for k, text in enumerate(TEXTS)}
+    counts = Counter(token for k, own in tokens.items() if k % 3 for token in own)
+    total, kinds = sum(counts.values()), len(counts)
+    for r in pitman_yor.text_log_probabilities(docs, F.col("doc_id") % 3 != 0).collect():
+        own = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in counts for t in own), total)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + kinds + 1)) for t in own))
+
+
+def test_language_model_keeps_pairs_that_repeat_or_are_asked_for(docs):
+    rows = docs.select("doc_id", "text", (F.col("doc_id") % 3 != 0).alias("trained"))
+    got = pitman_yor.count_pairs(rows, 3).where("word is not null").select("n").collect()
+    learnt, others = Counter(), set()
+    for k, text in enumerate(TEXTS):
+        own = [None, *re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()), None]
+        learnt.update(zip(own, own[1:])) if k % 3 else others.update(zip(own, own[1:]))
+    assert sorted(r.n for r in got) == sorted(n for pair, n in learnt.items() if n > 1 or pair in others)
+
+
+def test_language_model_leaves_only_scores_on_disk(spark):
+    # Made-up texts of words that hardly repeat, so that nearly every pair of words is a new one.
+    numbers = np.random.default_rng(5).integers(0, 1 << 40, (400, 200))
+    docs = spark.createDataFrame([(k, " ".join(map(str, row))) for k, row in enumerate(numbers.tolist())], "doc_id long, text string")
+    files = lambda: set(glob.glob(f"{shared_root(spark)}/language-model-*/*/*.parquet"))
+    before = files()
+    assert pitman_yor.text_log_probabilities(docs, F.col("doc_id") % 7 != 2).count() == 400
+    assert sum(map(os.path.getsize, files() - before)) < numbers.size  # less than a byte for each word
+
+
 def test_classifiers_on_held_out_labels(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     odd = F.col("doc_id") % 2 == 1
