@@ -179,6 +179,16 @@ def test_bpe_and_token_files(spark, docs):
         start += n
 
 
+def test_bpe_states_do_not_depend_on_the_tokens_before():
+    ranks = {bytes([b]): b for b in b"abcd"} | {b"ab": 256, b"cd": 257, b"abcd": 258, b"ba": 259}
+    codec = bpe.MergeTransducer(ranks)
+    for piece in (b"dabcab", b"ababababcd", b"cdcdbabad", b"aaaaaaaaab"):
+        assert [*map(ranks.get, codec.merged(piece))] == codec.encode(piece)
+    known = len(codec.readings)
+    codec.encode(b"ababababcd" * 50)  # a longer piece of the same neighbours needs few more
+    assert len(codec.readings) <= known + 10
+
+
 def test_rans_frames():
     ids = np.random.default_rng(3).zipf(1.3, 70_000) % 5000
     table = rans.FrequencyTable(np.bincount(ids, minlength=5000))
